@@ -14,7 +14,7 @@ def round_half_away(x: Column, places: int) -> Column:
 def _unsigned_number(text: Column) -> Column:
     """Digits and dots only; NULL when that is empty or not a number."""
     kept = F.regexp_replace(text, r"[^0-9.]", "")
-    return F.try_cast(F.when(kept != "", kept), "double")
+    return F.when(kept != "", kept).try_cast("double")
 
 
 def clean_number(text: Column, signed: bool = False) -> Column:
@@ -29,7 +29,7 @@ def clean_number(text: Column, signed: bool = False) -> Column:
     parts = F.split(t, r"\+")
     cleaned = F.transform(parts, lambda p: F.regexp_replace(p, r"[^0-9.]", ""))
     nonempty = F.filter(cleaned, lambda p: p != "")
-    values = F.transform(nonempty, lambda p: F.try_cast(p, "double"))
+    values = F.transform(nonempty, lambda p: p.try_cast("double"))
     all_ok = F.forall(values, lambda v: v.isNotNull())
     summed = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
     plain = F.coalesce(_unsigned_number(t), F.lit(0.0))
