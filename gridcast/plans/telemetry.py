@@ -277,3 +277,84 @@ def cluster_forecast(spark: SparkSession, root: str, date: str = DEFAULT_SCHEDUL
         F.count(F.lit(1)).alias("plant_count"))
     return out.select("timestamp", "cluster", "p10_mw", "p50_mw", "p90_mw",
                       (F.col("p90_mw") - F.col("p10_mw")).alias("band_mw"), "plant_count")
+
+
+# ----------------------------------------------------------------------------- plant performance
+
+EFFICIENCY_DAYS = 7
+RATIO_DAYS = 30
+EFFICIENCY_MIN_VALUES = 4
+RATIO_MIN_VALUES = 10
+PERFORMANCE_SHIFT_ROWS = 48
+
+
+def trailing_means(indexed: DataFrame, columns: list[str], seconds: int, tag: str) -> DataFrame:
+    """Mean and count of each column over the time frame (t − seconds, t] per plant, exactly.
+
+    Running sums S(t) and counts N(t) come from the balanced series; the
+    values at the frame start are an as-of lookup of S and N at t − seconds,
+    so no window ever holds a whole plant.
+    """
+    cols = [f"_v_{c}" for c in columns] + [f"_n_{c}" for c in columns]
+    staged = indexed.withColumns({f"_v_{c}": F.col(c) for c in columns}) \
+        .withColumns({f"_n_{c}": F.when(F.col(c).isNotNull(), 1.0).otherwise(0.0) for c in columns})
+    cum = S.running_sum(staged, cols)
+    hist = cum.select("plant_id", "timestamp", *[F.col(f"_cum_{c}").alias(c) for c in cols])
+    probe_ts = F.col("timestamp") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(seconds))
+    probes = cum.select("plant_id", probe_ts.alias("timestamp")).distinct()
+    start = R.asof_backward(probes, hist, cols)
+    start = start.select("plant_id", F.col("timestamp").alias("_probe"),
+                         *[F.when(F.col("is_fallback"), F.lit(0.0)).otherwise(F.col(c)).alias(f"_s_{c}")
+                           for c in cols])
+    out = cum.withColumn("_probe", probe_ts).join(start, ["plant_id", "_probe"], "left")
+    exprs = {}
+    for c in columns:
+        n = F.col(f"_cum__n_{c}") - F.col(f"_s__n_{c}")
+        total = F.col(f"_cum__v_{c}") - F.col(f"_s__v_{c}")
+        exprs[f"{tag}_n_{c}"] = n
+        exprs[f"{tag}_mean_{c}"] = F.when(n > 0, total / n)
+    return out.withColumns(exprs).drop("_probe", *[f"_cum_{c}" for c in cols], *[f"_s_{c}" for c in cols])
+
+
+def rolling_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing 7-day efficiency and 30-day performance ratio of each solar plant."""
+    a = audit(spark, root).where(F.col("plant_type") == "solar").select("plant_id", "timestamp", "generation_mw",
+                                                                         "ghi_wm2")
+    idx = S.index_series(a)
+    w = S.series_window()
+    shifted = S.lagged(idx, {"x": F.lag("generation_mw", PERFORMANCE_SHIFT_ROWS).over(w),
+                             "g": F.lag("ghi_wm2", PERFORMANCE_SHIFT_ROWS).over(w)},
+                       max_lag=PERFORMANCE_SHIFT_ROWS)
+    seven = trailing_means(shifted, ["x", "g"], EFFICIENCY_DAYS * 86400, "d7")
+    both = trailing_means(seven, ["x", "g"], RATIO_DAYS * 86400, "d30")
+    dc = REG.load_plants(spark, root).select("plant_id", "dc_mw")
+    both = both.join(dc, "plant_id", "left")
+
+    def ratio(tag: str, min_n: int) -> F.Column:
+        ok = (F.col(f"{tag}_n_x") >= min_n) & (F.col(f"{tag}_n_g") >= min_n)
+        return F.when(ok & (F.col(f"{tag}_mean_g") != 0), F.col(f"{tag}_mean_x") / F.col(f"{tag}_mean_g"))
+
+    eff = ratio("d7", EFFICIENCY_MIN_VALUES)
+    pr = F.when(F.col("dc_mw") > 0, ratio("d30", RATIO_MIN_VALUES) / (F.col("dc_mw") / 1000.0))
+    pr = F.when(pr.isNull(), F.lit(None).cast("double")).otherwise(F.least(F.greatest(pr, F.lit(0.0)), F.lit(2.0)))
+    staged = both.withColumns({"_eff": eff, "_pr": pr})
+    near = S.nearest_non_null(staged, ["_eff", "_pr"])
+    return near.select("plant_id", "timestamp",
+                       F.coalesce(F.col("_prev__eff.v"), F.lit(0.0)).alias("efficiency"),
+                       F.coalesce(F.col("_prev__pr.v"), F.lit(0.0)).alias("performance_ratio"))
+
+
+def performance_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily measured versus expected energy of each wind plant on the 15-minute grid."""
+    from gridcast.plans.weather import wind_power_columns
+    m = merged(spark, root)
+    plants = REG.load_plants(spark, root).where(F.col("type") == "wind").select(
+        "plant_id", "capacity_mw", F.col("hub_height_m").alias("_hub"))
+    grid = (F.minute("timestamp") % 15 == 0) & (F.second("timestamp") == 0)
+    rows = wind_power_columns(m.where(grid).join(plants, "plant_id"))
+    ok = F.col("generation_mw").isNotNull() & (F.col("availability_flag") == 1) & F.col("power_mw").isNotNull()
+    agg = rows.where(ok).groupBy("plant_id", F.to_date("timestamp").alias("date")).agg(
+        F.count(F.lit(1)).alias("slots"),
+        F.sum(F.col("generation_mw") * 0.25).alias("actual_mwh"),
+        F.sum(F.col("power_mw") * 0.25).alias("expected_mwh"))
+    return agg.withColumn("ratio", F.when(F.col("expected_mwh") != 0, F.col("actual_mwh") / F.col("expected_mwh")))
