@@ -46,10 +46,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     runs set it with :func:`ensure_checkpoint_dir`.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    if path:
+        spark.sparkContext.setCheckpointDir(path)
+        return path
+    existing = spark.sparkContext.getCheckpointDir()
+    if existing:
+        return existing
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
