@@ -33,8 +33,8 @@ def sampling_step(nwp: DataFrame, chunk_rows: int = S.DEFAULT_CHUNK_ROWS) -> Dat
             .select("plant_id", F.coalesce("step_minutes", F.lit(15)).cast("int").alias("step_minutes")))
 
 
-def nwp_upsample(nwp: DataFrame, chunk_rows: int = S.DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """15-minute slots from each plant's first to last timestamp, copying the latest row at or before.
+def nwp_upsample(nwp: DataFrame, chunk_rows: int = S.DEFAULT_CHUNK_ROWS, step_minutes: int = 15) -> DataFrame:
+    """Slots every ``step_minutes`` from each plant's first to last timestamp, copying the latest row at or before.
 
     Each input row fans out to the slots up to the next input row, so the
     work is one indexed pass plus an ``explode``; no plant-wide window.
@@ -46,10 +46,11 @@ def nwp_upsample(nwp: DataFrame, chunk_rows: int = S.DEFAULT_CHUNK_ROWS) -> Data
     rows = rows.join(first, "plant_id")
     t = S.epoch_seconds(F.col("timestamp")) - S.epoch_seconds(F.col("_first"))
     nxt = S.epoch_seconds(F.col("_next")) - S.epoch_seconds(F.col("_first"))
-    k0 = F.ceil(t / SLOT_SECONDS)
-    k1 = F.when(F.col("_next").isNull(), F.floor(t / SLOT_SECONDS)).otherwise(F.ceil(nxt / SLOT_SECONDS) - 1)
+    step = step_minutes * 60
+    k0 = F.ceil(t / step)
+    k1 = F.when(F.col("_next").isNull(), F.floor(t / step)).otherwise(F.ceil(nxt / step) - 1)
     slots = rows.where(k0 <= k1).withColumn("_k", F.explode(F.sequence(k0.cast("long"), k1.cast("long"))))
-    ts = F.col("_first") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("_k") * 15, F.lit(0))
+    ts = F.col("_first") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("_k") * step_minutes, F.lit(0))
     return slots.select("plant_id", ts.alias("timestamp"), *NWP_MEASURES)
 
 

@@ -243,10 +243,13 @@ def cloud_edge_events(spark: SparkSession, root: str) -> DataFrame:
 DARK_GHI = 5.0
 
 
-def dark_run_length(spark: SparkSession, root: str, null_holds: bool = False) -> DataFrame:
-    """Length of the current run of dark samples (GHI < 5), reset by light."""
-    base = load_archive(spark, root).select("plant_id", "timestamp", "ghi")
-    idx = S.index_series(base)
+def dark_steps(base: DataFrame, null_holds: bool = False) -> DataFrame:
+    """``dark_steps`` per (plant_id, timestamp): length of the current run of GHI < 5, reset by light.
+
+    The count is a running sum of dark rows minus its value at the latest
+    light row, both over the balanced series, so runs of any length are exact.
+    """
+    idx = S.index_series(base.select("plant_id", "timestamp", "ghi"))
     light = F.col("ghi") >= DARK_GHI
     counted = F.when(F.col("ghi").isNull(), F.lit(0.0 if null_holds else 1.0)) \
         .when(light, F.lit(0.0)).otherwise(F.lit(1.0))
@@ -257,6 +260,11 @@ def dark_run_length(spark: SparkSession, root: str, null_holds: bool = False) ->
     return near.select("plant_id", "timestamp", steps.cast("int").alias("dark_steps"))
 
 
+def dark_run_length(spark: SparkSession, root: str, null_holds: bool = False) -> DataFrame:
+    """Length of the current run of dark samples (GHI < 5), reset by light."""
+    return dark_steps(load_archive(spark, root), null_holds)
+
+
 def irradiance_smoothing(spark: SparkSession, root: str, span: int = 3) -> DataFrame:
     alpha = 2.0 / (span + 1.0)
     return RC.ewma(load_archive(spark, root), "ghi", "ghi_smooth", alpha)
@@ -311,11 +319,14 @@ def ramp_limit(spark: SparkSession, root: str) -> DataFrame:
     return RC.ramp_limit(p)
 
 
-def ghi_rolling(spark: SparkSession, root: str) -> DataFrame:
-    """Rolling GHI means over 45 min, 1 h, 3 h and the 1-hour deviation, frames (t − d, t]."""
-    base = load_archive(spark, root).select("plant_id", "timestamp", "ghi")
-    day = 86400
-    b = S.time_buckets(base, "timestamp", bucket_seconds=day, halo_seconds=3 * 3600)
+def rolling_ghi(base: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
+    """GHI means over 45 min, 1 h, 3 h and the 1-hour sample deviation, frames (t − d, t].
+
+    Range frames run inside time buckets that carry a 3-hour halo of the
+    previous bucket, so each window partition is one site-day.
+    """
+    b = S.time_buckets(base.select("plant_id", "timestamp", "ghi"), "timestamp", bucket_seconds=bucket_seconds,
+                       halo_seconds=3 * 3600)
     b = b.withColumn("_t", S.epoch_seconds(F.col("timestamp")).cast("long"))
     w = Window.partitionBy("plant_id", "_tb").orderBy("_t")
 
@@ -332,6 +343,11 @@ def ghi_rolling(spark: SparkSession, root: str) -> DataFrame:
                                   "ghi_std_1h")
 
 
+def ghi_rolling(spark: SparkSession, root: str) -> DataFrame:
+    """Rolling GHI means over 45 min, 1 h, 3 h and the 1-hour deviation per site."""
+    return rolling_ghi(load_archive(spark, root))
+
+
 def daily_rain(spark: SparkSession, root: str) -> DataFrame:
     """One row per site and day from its first to last observation; rain = greatest reading, else 0."""
     r = read_table(spark, root, "rain_gauge")
