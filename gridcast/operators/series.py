@@ -65,18 +65,18 @@ def with_halo(df: DataFrame, before: int = 0, after: int = 0,
               chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Copy boundary rows into neighbouring chunks; ``_own`` marks the original rows.
 
-    Requires ``before`` and ``after`` not above ``chunk_rows``.
+    A row is copied into every later chunk whose first ``before`` preceding
+    rows include it (and every earlier chunk whose ``after`` following rows
+    include it), so look-backs longer than a chunk stay exact.
     """
-    if before > chunk_rows or after > chunk_rows:
-        raise ValueError("halo larger than a chunk")
-    pos = F.col(IDX) % F.lit(chunk_rows)
+    idx, chunk = F.col(IDX), F.col(CHUNK)
     parts = [df.withColumn(OWN, F.lit(True))]
-    if before:
-        parts.append(df.where(pos >= chunk_rows - before)
-                     .withColumn(CHUNK, F.col(CHUNK) + 1).withColumn(OWN, F.lit(False)))
-    if after:
-        parts.append(df.where((pos < after) & (F.col(CHUNK) > 0))
-                     .withColumn(CHUNK, F.col(CHUNK) - 1).withColumn(OWN, F.lit(False)))
+    for k in range(1, -(-before // chunk_rows) + 1 if before else 1):
+        parts.append(df.where(idx >= (chunk + k) * chunk_rows - before)
+                     .withColumn(CHUNK, chunk + k).withColumn(OWN, F.lit(False)))
+    for k in range(1, -(-after // chunk_rows) + 1 if after else 1):
+        parts.append(df.where((chunk >= k) & (idx < (chunk - k + 1) * chunk_rows + after))
+                     .withColumn(CHUNK, chunk - k).withColumn(OWN, F.lit(False)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
