@@ -74,7 +74,7 @@ def feature_matrix(audit: DataFrame, chunk_rows: int = S.DEFAULT_CHUNK_ROWS) ->
     staged = plf(staged)
     staged = wind_features(staged)
     staged = staged.withColumns(TF.temporal_features(F.col("timestamp")))
-    return lag_and_rolling(staged, chunk_rows=chunk_rows)
+    return lag_and_rolling(staged, chunk_rows=chunk_rows, indexed=S.IDX in audit.columns)
 
 
 def feature_list(plant_type: str) -> list[str]:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.operators import series as S
+from gridcast.session import cut_lineage
 
 IMPUTED_COLUMNS = ["generation_mw", "ghi_wm2", "cloud_cover_pct", "temperature_c", "wind_speed_ms",
                    "wind_direction_deg", "pressure_hpa", "humidity_pct"]
@@ -39,7 +40,7 @@ def with_flags(merged: DataFrame) -> DataFrame:
 
 
 def gap_impute(merged: DataFrame, columns: list[str] = IMPUTED_COLUMNS, limit: int = SHORT_GAP_ROWS,
-               chunk_rows: int = S.DEFAULT_CHUNK_ROWS) -> DataFrame:
+               chunk_rows: int = S.DEFAULT_CHUNK_ROWS, keep_index: bool = False) -> DataFrame:
     """Fill NULL measures per plant by row position.
 
     Inside a gap between known values a (row i) and b (row j), row i + k gets
@@ -47,6 +48,8 @@ def gap_impute(merged: DataFrame, columns: list[str] = IMPUTED_COLUMNS, limit: i
     interpolated across the whole gap and later rows hold that value.  Leading
     NULLs take the first known value, trailing NULLs the last.
     ``is_imputed`` marks rows whose output was NULL and now has a value.
+    ``keep_index`` keeps the series position columns for later ordered steps
+    over the same rows.
     """
     idx = S.index_series(merged, chunk_rows=chunk_rows)
     near = S.nearest_non_null(idx, columns)
@@ -62,16 +65,20 @@ def gap_impute(merged: DataFrame, columns: list[str] = IMPUTED_COLUMNS, limit: i
                      .otherwise(n["v"]))
     out = near.withColumn("is_imputed", F.col("generation_mw").isNull()).withColumns(filled)
     out = out.withColumn("is_imputed", F.col("is_imputed") & F.col("generation_mw").isNotNull())
-    return out.drop(*[f"_prev_{c}" for c in columns], *[f"_next_{c}" for c in columns], S.IDX, S.CHUNK)
+    out = out.drop(*[f"_prev_{c}" for c in columns], *[f"_next_{c}" for c in columns])
+    if keep_index:
+        # Later ordered steps read these rows more than once (own rows plus halo copies).
+        return cut_lineage(out)
+    return out.drop(S.IDX, S.CHUNK)
 
 
-def clean_split(merged: DataFrame, chunk_rows: int = S.DEFAULT_CHUNK_ROWS) -> DataFrame:
+def clean_split(merged: DataFrame, chunk_rows: int = S.DEFAULT_CHUNK_ROWS, keep_index: bool = False) -> DataFrame:
     """Audit set: every merged row with flags from raw values, imputed measures and ``in_training``.
 
     The training set is ``audit.where("in_training")``; see :func:`training_rows`.
     """
     flagged = with_flags(merged)
-    audit = gap_impute(flagged, chunk_rows=chunk_rows)
+    audit = gap_impute(flagged, chunk_rows=chunk_rows, keep_index=keep_index)
     return audit.withColumn("in_training", ~F.col("is_outage") & ~F.col("is_anomaly"))
 
 

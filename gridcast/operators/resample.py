@@ -13,37 +13,41 @@ MERGED_COLUMNS = ["timestamp", "plant_id", "plant_type", "installed_capacity_mw"
                   "availability_flag", "latitude", "longitude", "hub_height_m"] + NWP_MEASURES
 
 
-def sampling_step(nwp: DataFrame, chunk_rows: int = S.DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Modal step in whole minutes between consecutive distinct timestamps per plant.
-
-    Ties go to the smaller step; plants with fewer than two timestamps get 15.
-    """
-    times = nwp.select("plant_id", "timestamp").where(F.col("timestamp").isNotNull()).distinct()
-    idx = S.index_series(times, chunk_rows=chunk_rows)
+def nwp_sequence(nwp: DataFrame, chunk_rows: int = S.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Keyed forecast rows with the previous and next timestamp of the same plant (one indexed pass)."""
+    base = nwp.select("plant_id", "timestamp", *NWP_MEASURES).where(F.col("timestamp").isNotNull())
+    idx = S.index_series(base, chunk_rows=chunk_rows)
     w = S.series_window()
-    steps = S.lagged(idx, {"_prev": F.lag("timestamp", 1).over(w)}, max_lag=1, chunk_rows=chunk_rows)
-    minutes = F.floor(S.epoch_seconds(F.col("timestamp")) - S.epoch_seconds(F.col("_prev"))) / 60
-    counts = (steps.where(F.col("_prev").isNotNull())
+    return S.drop_index(S.lagged(idx, {"_prev": F.lag("timestamp", 1).over(w),
+                                       "_next": F.lead("timestamp", 1).over(w)},
+                                 max_lag=1, lead=1, chunk_rows=chunk_rows))
+
+
+def step_from_sequence(seq: DataFrame) -> DataFrame:
+    minutes = (S.epoch_seconds(F.col("timestamp")) - S.epoch_seconds(F.col("_prev"))) / 60
+    counts = (seq.where(F.col("_prev").isNotNull())
               .select("plant_id", F.floor(minutes).cast("int").alias("step"))
               .groupBy("plant_id", "step").count())
     modal = counts.groupBy("plant_id").agg(
         F.min_by("step", F.struct(-F.col("count"), F.col("step"))).alias("step_minutes"))
-    plants = times.select("plant_id").distinct()
+    plants = seq.select("plant_id").distinct()
     return (plants.join(modal, "plant_id", "left")
             .select("plant_id", F.coalesce("step_minutes", F.lit(15)).cast("int").alias("step_minutes")))
 
 
-def nwp_upsample(nwp: DataFrame, chunk_rows: int = S.DEFAULT_CHUNK_ROWS, step_minutes: int = 15) -> DataFrame:
-    """Slots every ``step_minutes`` from each plant's first to last timestamp, copying the latest row at or before.
+def sampling_step(nwp: DataFrame, chunk_rows: int = S.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Modal step in whole minutes between consecutive distinct timestamps per plant.
 
-    Each input row fans out to the slots up to the next input row, so the
-    work is one indexed pass plus an ``explode``; no plant-wide window.
+    Ties go to the smaller step; plants with fewer than two timestamps get 15.
     """
-    idx = S.index_series(nwp, chunk_rows=chunk_rows)
-    w = S.series_window()
-    rows = S.lagged(idx, {"_next": F.lead("timestamp", 1).over(w)}, max_lag=0, lead=1, chunk_rows=chunk_rows)
-    first = nwp.groupBy("plant_id").agg(F.min("timestamp").alias("_first"))
-    rows = rows.join(first, "plant_id")
+    times = nwp.select("plant_id", "timestamp").where(F.col("timestamp").isNotNull()).distinct()
+    times = times.withColumns({m: F.lit(None).cast("double") for m in NWP_MEASURES})
+    return step_from_sequence(nwp_sequence(times, chunk_rows))
+
+
+def upsample_from_sequence(seq: DataFrame, step_minutes: int = 15) -> DataFrame:
+    first = seq.groupBy("plant_id").agg(F.min("timestamp").alias("_first"))
+    rows = seq.join(first, "plant_id")
     t = S.epoch_seconds(F.col("timestamp")) - S.epoch_seconds(F.col("_first"))
     nxt = S.epoch_seconds(F.col("_next")) - S.epoch_seconds(F.col("_first"))
     step = step_minutes * 60
@@ -54,13 +58,25 @@ def nwp_upsample(nwp: DataFrame, chunk_rows: int = S.DEFAULT_CHUNK_ROWS, step_mi
     return slots.select("plant_id", ts.alias("timestamp"), *NWP_MEASURES)
 
 
+def nwp_upsample(nwp: DataFrame, chunk_rows: int = S.DEFAULT_CHUNK_ROWS, step_minutes: int = 15) -> DataFrame:
+    """Slots every ``step_minutes`` from each plant's first to last timestamp, copying the latest row at or before.
+
+    Each input row fans out to the slots up to the next input row, so the
+    work is one indexed pass plus an ``explode``; no plant-wide window.
+    """
+    return upsample_from_sequence(nwp_sequence(nwp, chunk_rows), step_minutes)
+
+
 def forecasts_for_merge(nwp: DataFrame, chunk_rows: int = S.DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Forecast rows to merge: upsampled for plants sampled coarser than 15 minutes, else as given."""
-    steps = sampling_step(nwp, chunk_rows)
+    """Forecast rows to merge: upsampled for plants sampled coarser than 15 minutes, else as given.
+
+    One indexed pass over the forecasts serves both the step inference and the upsampling.
+    """
+    seq = nwp_sequence(nwp, chunk_rows)
+    steps = step_from_sequence(seq)
     coarse = steps.where(F.col("step_minutes") > 15).select("plant_id")
-    fine = steps.where(F.col("step_minutes") <= 15).select("plant_id")
-    up = nwp_upsample(nwp.join(coarse, "plant_id", "left_semi"), chunk_rows)
-    keep = nwp.join(fine, "plant_id", "left_semi").select("plant_id", "timestamp", *NWP_MEASURES)
+    up = upsample_from_sequence(seq.join(coarse, "plant_id", "left_semi"))
+    keep = seq.join(coarse, "plant_id", "left_anti").select("plant_id", "timestamp", *NWP_MEASURES)
     return up.unionByName(keep)
 
 

@@ -42,7 +42,8 @@ def audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def features(spark: SparkSession, root: str) -> DataFrame:
-    return FE.feature_matrix(audit(spark, root))
+    """Feature rows; the lag stage reuses the series index built for imputation."""
+    return S.drop_index(FE.feature_matrix(Q.clean_split(merged(spark, root), keep_index=True)))
 
 
 # ----------------------------------------------------------------------------- ingest
