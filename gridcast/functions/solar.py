@@ -314,10 +314,10 @@ def expected_solar_power(df: DataFrame, poa: str = "poa_global", temperature: st
     staged = df.withColumn("cell_temp_c", tc)
     dc = (F.col(dc_mw) * F.col(poa) / 1000.0 * (1.0 - TEMP_COEFF * (F.col("cell_temp_c") - 25.0))
           * ageing * SYSTEM_FACTOR)
-    down = F.col(zenith) > SUN_CUTOFF_ZENITH
-    staged = staged.withColumn("dc_mw_out", F.when(dc.isNull(), None).when(down, 0.0).otherwise(dc))
+    down = F.coalesce(F.col(zenith) > SUN_CUTOFF_ZENITH, F.lit(False))
+    staged = staged.withColumn("dc_mw_out", F.when(down, 0.0).otherwise(dc))
     ac = not_null_clip(INVERTER_FACTOR * F.col("dc_mw_out"), F.lit(0.0), F.col(ac_mw))
-    return staged.withColumn("ac_mw_out", F.when(ac.isNull(), None).when(down, 0.0).otherwise(ac))
+    return staged.withColumn("ac_mw_out", F.when(down, 0.0).otherwise(ac))
 
 
 def ghi_baseline_power(ghi: Column, capacity_mw: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.operators import series as S
+from gridcast.session import cut_lineage
 from gridcast.sources.telemetry import NWP_MEASURES, SCADA_COLUMNS
 
 SLOT_SECONDS = 15 * 60
@@ -116,7 +117,8 @@ def interpolate_15min(weather: DataFrame, measures: list[str] = NWP_MEASURES,
     Grid slots are unioned with the input rows, so samples that fall off the
     grid still act as anchors; only slot rows are returned.
     """
-    base = weather.select("plant_id", "timestamp", *measures)
+    # The input feeds the span, the grid and the samples; materialize it once.
+    base = cut_lineage(weather.select("plant_id", "timestamp", *measures))
     span = base.groupBy("plant_id").agg(F.min("timestamp").alias("_a"), F.max("timestamp").alias("_b"))
     n = F.floor((S.epoch_seconds(F.col("_b")) - S.epoch_seconds(F.col("_a"))) / SLOT_SECONDS).cast("long")
     slots = (span.withColumn("_k", F.explode(F.sequence(F.lit(0).cast("long"), n)))
