@@ -114,3 +114,24 @@ def test_gain_importance_is_a_share(spark, medium, model_dir):
     sums = g.groupBy("plant_type", "quantile").agg(F.sum("importance").alias("s"), F.max("rank").alias("k"))
     for r in sums.collect():
         assert r["s"] <= 1 + 1e-9 and r["k"] <= 20
+
+
+def test_nwp_stream_equals_batch(spark, odd):
+    from gridcast.sources.telemetry import NWP_COLUMNS, load_nwp
+    from gridcast.streaming import weather as weather_stream
+    src = split_file(f"{odd}/nwp.parquet", "nwp", 3)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    weather_stream.run_nwp_stream(spark, src, work)
+    got = spark.read.parquet(f"{work}/table").select(*NWP_COLUMNS).toPandas()
+    assert_same_rows(got, load_nwp(spark, odd).toPandas()[NWP_COLUMNS])
+
+
+def test_payload_stream_builds_the_same_weather_history(spark, medium):
+    from gridcast.streaming import weather as weather_stream
+    src = split_file(f"{medium}/weather_payloads.parquet", "weather_payloads", 3)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    cycles = []
+    weather_stream.run_refresh_stream(spark, src, work, on_cycle=lambda hist, bid: cycles.append(bid))
+    got = spark.read.parquet(f"{work}/weather_history").toPandas()
+    assert_same_rows(got, weather.weather_history_upsert(spark, medium).toPandas())
+    assert cycles == [0, 1, 2]
