@@ -359,3 +359,23 @@ def performance_gap_report(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.col("generation_mw") * 0.25).alias("actual_mwh"),
         F.sum(F.col("power_mw") * 0.25).alias("expected_mwh"))
     return agg.withColumn("ratio", F.when(F.col("expected_mwh") != 0, F.col("actual_mwh") / F.col("expected_mwh")))
+
+
+def solar_performance_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily measured versus irradiance-baseline energy of each solar plant on the 15-minute grid.
+
+    Expected output is the irradiance-only baseline clip(GHI/1000, 0, 1) × capacity on the merged
+    forecast of the same row; rows count when output, availability = 1 and expected are all known.
+    """
+    from gridcast.functions.solar import ghi_baseline_power
+    m = merged(spark, root)
+    plants = REG.load_plants(spark, root).where(F.col("type") == "solar").select("plant_id", "capacity_mw")
+    grid = (F.minute("timestamp") % 15 == 0) & (F.second("timestamp") == 0)
+    rows = m.where(grid).join(plants, "plant_id").withColumn(
+        "expected_mw", ghi_baseline_power(F.col("ghi_wm2"), F.col("capacity_mw")))
+    ok = F.col("generation_mw").isNotNull() & (F.col("availability_flag") == 1) & F.col("expected_mw").isNotNull()
+    agg = rows.where(ok).groupBy("plant_id", F.to_date("timestamp").alias("date")).agg(
+        F.count(F.lit(1)).alias("slots"),
+        F.sum(F.col("generation_mw") * 0.25).alias("actual_mwh"),
+        F.sum(F.col("expected_mw") * 0.25).alias("expected_mwh"))
+    return agg.withColumn("ratio", F.when(F.col("expected_mwh") != 0, F.col("actual_mwh") / F.col("expected_mwh")))
