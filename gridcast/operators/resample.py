@@ -71,9 +71,10 @@ def nwp_upsample(nwp: DataFrame, chunk_rows: int = S.DEFAULT_CHUNK_ROWS, step_mi
 def forecasts_for_merge(nwp: DataFrame, chunk_rows: int = S.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Forecast rows to merge: upsampled for plants sampled coarser than 15 minutes, else as given.
 
-    One indexed pass over the forecasts serves both the step inference and the upsampling.
+    One indexed pass over the forecasts serves both the step inference and the upsampling;
+    the sequence is materialized once because four branches read it.
     """
-    seq = nwp_sequence(nwp, chunk_rows)
+    seq = cut_lineage(nwp_sequence(nwp, chunk_rows))
     steps = step_from_sequence(seq)
     coarse = steps.where(F.col("step_minutes") > 15).select("plant_id")
     up = upsample_from_sequence(seq.join(coarse, "plant_id", "left_semi"))
