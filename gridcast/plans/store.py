@@ -40,18 +40,24 @@ def _as_dt(value: str | dt.datetime) -> dt.datetime:
 
 # ----------------------------------------------------------------------------- maintenance
 
-def enforce_key(store: DataFrame) -> DataFrame:
-    """One row per (plant_id, timestamp): the greatest id (the latest write) wins."""
-    return latest_per_key(store, ["plant_id", "timestamp"], "id", STORE_COLUMNS).select(*STORE_COLUMNS)
+def enforce_key(store: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per (plant_id, timestamp): the greatest id (the latest write) wins.
+
+    ``columns`` limits the carried value columns, so the scan reads only what
+    a job uses (the winning row is packed into one aggregate value).
+    """
+    keep = STORE_COLUMNS if columns is None else ["id", "plant_id", "timestamp"] + \
+        [c for c in columns if c not in ("id", "plant_id", "timestamp")]
+    return latest_per_key(store.select(*keep), ["plant_id", "timestamp"], "id", keep).select(*keep)
 
 
-def current_store(spark: SparkSession, root: str) -> DataFrame:
-    return enforce_key(read_table(spark, root, "generation_data"))
+def current_store(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    return enforce_key(read_table(spark, root, "generation_data"), columns)
 
 
 def forecast_window_replace(spark: SparkSession, root: str) -> DataFrame:
     """The store after later writes replace earlier rows for the same plant and time."""
-    return current_store(spark, root).drop("weather_data")
+    return current_store(spark, root, [c for c in STORE_COLUMNS if c != "weather_data"])
 
 
 def replace_rows(store: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -87,7 +93,8 @@ def midnight_relabel(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF)
 def zone_labels(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Rows within ± 24 h of ``as_of`` labelled zone2 (past) or zone3 (future); future actuals hidden."""
     now = _as_dt(as_of)
-    s = current_store(spark, root).where(F.col("timestamp").between(ts_lit(now - dt.timedelta(hours=24)),
+    s = current_store(spark, root, ["actual_kw", "predicted_kw"]).where(
+        F.col("timestamp").between(ts_lit(now - dt.timedelta(hours=24)),
                                                                     ts_lit(now + dt.timedelta(hours=24))))
     return s.select("plant_id", "timestamp",
                     F.when(F.col("timestamp") < ts_lit(now), "zone2").otherwise("zone3").alias("zone_label"),
@@ -109,7 +116,7 @@ def plants_to_backfill(spark: SparkSession, root: str, threshold: int = 100) ->
 def plant_generation_range(spark: SparkSession, root: str, plant_id: str = "PV-PARK-01",
                            start: str | None = None, end: str | None = None) -> DataFrame:
     """One plant's stored rows between optional inclusive bounds, oldest first."""
-    s = current_store(spark, root).where(F.col("plant_id") == plant_id)
+    s = current_store(spark, root, ["actual_kw", "predicted_kw", "zone_label"]).where(F.col("plant_id") == plant_id)
     if start is not None:
         s = s.where(F.col("timestamp") >= ts_lit(start))
     if end is not None:
@@ -120,7 +127,7 @@ def plant_generation_range(spark: SparkSession, root: str, plant_id: str = "PV-P
 def today_rows(spark: SparkSession, root: str, as_of: str) -> DataFrame:
     """Store rows from midnight of ``as_of`` up to ``as_of`` with a measured actual."""
     now = _as_dt(as_of)
-    return current_store(spark, root).where(
+    return current_store(spark, root, ["actual_kw", "predicted_kw"]).where(
         F.col("timestamp").between(ts_lit(_midnight(now)), ts_lit(now)) & F.col("actual_kw").isNotNull())
 
 
@@ -136,7 +143,7 @@ def plant_daily_summary(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
         F.min_by("timestamp", F.struct(-a, F.col("timestamp"))).alias("peak_time"),
     )
     plants = load_registry(spark, root).select("plant_id").unionByName(
-        current_store(spark, root).select("plant_id")).distinct()
+        read_table(spark, root, "generation_data").select("plant_id")).distinct()
     out = plants.join(agg, "plant_id", "left")
     acc = F.when(F.col("_err").isNull(), 100.0).otherwise(F.greatest(F.lit(0.0), 100.0 * (1.0 - F.col("_err"))))
     return out.select("plant_id", F.coalesce("energy_kwh", F.lit(0.0)).alias("energy_kwh"), acc.alias("accuracy"),
@@ -156,7 +163,7 @@ def type_daily_energy(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF
 def plant_day_stats(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Peak, mean and energy of today's measured output within ± 12 h of ``as_of``."""
     now = _as_dt(as_of)
-    rows = current_store(spark, root).where(
+    rows = current_store(spark, root, ["actual_kw"]).where(
         (F.to_date("timestamp") == F.lit(now.date()))
         & F.col("timestamp").between(ts_lit(now - dt.timedelta(hours=12)), ts_lit(now + dt.timedelta(hours=12)))
         & F.col("actual_kw").isNotNull())
@@ -168,7 +175,7 @@ def plant_day_stats(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF)
 
 def live_latest(spark: SparkSession, root: str) -> DataFrame:
     """Latest measured reading of every registry plant (NULL time and zeros when none)."""
-    s = current_store(spark, root).where(F.col("actual_kw").isNotNull())
+    s = current_store(spark, root, ["actual_kw", "predicted_kw"]).where(F.col("actual_kw").isNotNull())
     last = s.groupBy("plant_id").agg(F.max_by(F.struct("timestamp", "actual_kw", "predicted_kw"),
                                               "timestamp").alias("_r"))
     reg = load_registry(spark, root).select("plant_id")
@@ -190,15 +197,16 @@ def fleet_range(as_of: str, start: str | None, end: str | None, include_future:
 
 
 def fleet_rows(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, start: str | None = None,
-               end: str | None = None, include_future: bool = False) -> DataFrame:
+               end: str | None = None, include_future: bool = False,
+               columns: list[str] | None = None) -> DataFrame:
     lo, hi = fleet_range(as_of, start, end, include_future)
-    return current_store(spark, root).where(F.col("timestamp").between(ts_lit(lo), ts_lit(hi)))
+    return current_store(spark, root, columns).where(F.col("timestamp").between(ts_lit(lo), ts_lit(hi)))
 
 
 def fleet_generation_pivot(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, start: str | None = None,
                            end: str | None = None, include_future: bool = False) -> DataFrame:
     """Fleet actual and predicted kW per time, split by type; unknown plants count as solar."""
-    rows = fleet_rows(spark, root, as_of, start, end, include_future)
+    rows = fleet_rows(spark, root, as_of, start, end, include_future, ["actual_kw", "predicted_kw"])
     reg = load_registry(spark, root).select("plant_id", F.lower(F.trim("type")).alias("_type"))
     typed = rows.join(reg, "plant_id", "left").withColumn(
         "_type", F.when(F.col("_type") == "wind", "wind").otherwise("solar"))
@@ -305,7 +313,8 @@ def fleet_shortfall(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF)
 # ----------------------------------------------------------------------------- scores
 
 def scored_rows(spark: SparkSession, root: str) -> DataFrame:
-    return current_store(spark, root).where(F.col("actual_kw").isNotNull() & F.col("predicted_kw").isNotNull())
+    return current_store(spark, root, ["actual_kw", "predicted_kw"]).where(
+        F.col("actual_kw").isNotNull() & F.col("predicted_kw").isNotNull())
 
 
 def error_metrics(df: DataFrame, keys: list[str], y: str, yhat: str) -> DataFrame:
