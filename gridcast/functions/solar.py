@@ -121,7 +121,7 @@ def solar_position(df: DataFrame, ts: str = "timestamp", lat: str = "latitude",
             .otherwise(-20.772 / te)) / 3600.0
     staged = staged.withColumn("elevation", el + refr)
     sz = F.sin(rad(F.col("zenith")))
-    acos_arg = not_null_clip((F.sin(phi) * F.cos(rad(F.col("zenith"))) - F.sin(dec)) / (F.cos(phi) * sz),
+    acos_arg = not_null_clip(F.try_divide(F.sin(phi) * F.cos(rad(F.col("zenith"))) - F.sin(dec), F.cos(phi) * sz),
                              -1.0, 1.0)
     az = F.when(F.col("_ha") > 0, F.pmod(deg(F.acos(acos_arg)) + 180.0, F.lit(360.0))) \
         .otherwise(F.pmod(540.0 - deg(F.acos(acos_arg)), F.lit(360.0)))

@@ -440,7 +440,7 @@ def gain_importance(spark: SparkSession, root: str, k: int = 20, model_dir: str
     for p in parts[1:]:
         gains = gains.unionByName(p)
     total = Window.partitionBy("plant_type")
-    imp = gains.withColumn("importance", F.col("_g") / F.sum("_g").over(total))
+    imp = gains.withColumn("importance", F.coalesce(F.try_divide(F.col("_g"), F.sum("_g").over(total)), F.lit(0.0)))
     imp = imp.withColumn("quantile", F.explode(F.array(*[F.lit(q) for q in QM.QUANTILES])))
     w = Window.partitionBy("plant_type", "quantile").orderBy(F.col("importance").desc(), F.col("feature"))
     ranked = imp.withColumn("rank", F.row_number().over(w).cast("int"))
