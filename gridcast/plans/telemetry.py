@@ -379,3 +379,29 @@ def solar_performance_gap_report(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.col("generation_mw") * 0.25).alias("actual_mwh"),
         F.sum(F.col("expected_mw") * 0.25).alias("expected_mwh"))
     return agg.withColumn("ratio", F.when(F.col("expected_mwh") != 0, F.col("actual_mwh") / F.col("expected_mwh")))
+
+
+def nwp_bias_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly bias and spread of the forecast driver of each plant against what its output implies.
+
+    Solar: forecast GHI against the GHI implied by the irradiance-only baseline (load factor × 1000 W/m²),
+    daytime rows only.  Wind: forecast hub-height wind against the speed implied by the cubic power curve
+    (3 + 9·plf^(1/3) m/s).  Only measured, non-imputed training rows with 0 < plf < 1 count, where both
+    curves can be inverted.
+    """
+    from gridcast.functions.wind import CUT_IN_MS, RATED_MS
+    f = features(spark, root)
+    usable = (F.col("in_training") & ~F.col("is_imputed") & (F.col("plf") > 0) & (F.col("plf") < 1))
+    solar = (F.col("plant_type") == "solar") & F.col("is_daytime")
+    wind = F.col("plant_type") == "wind"
+    implied = (F.when(solar, F.col("plf") * 1000.0)
+               .when(wind, CUT_IN_MS + (RATED_MS - CUT_IN_MS) * F.pow(F.col("plf"), 1.0 / 3.0)))
+    forecast = F.when(solar, F.col("ghi_wm2")).when(wind, F.col("hub_wind_ms"))
+    rows = f.where(usable).select("plant_id", "plant_type", F.month("timestamp").alias("month"),
+                                  (forecast - implied).alias("_err"))
+    rows = rows.where(F.col("_err").isNotNull())
+    agg = rows.groupBy("plant_id", "plant_type", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("_err").alias("bias"), F.stddev_samp("_err").alias("spread"),
+        F.avg(F.abs("_err")).alias("mean_abs_error"))
+    unit = F.when(F.col("plant_type") == "solar", F.lit("W/m2")).otherwise(F.lit("m/s"))
+    return agg.withColumn("unit", unit)
