@@ -17,6 +17,7 @@ from gridcast.operators import series as S
 from gridcast.plans import irradiance as IRR
 from gridcast.plans import models as MD
 from gridcast.plans.store import pinball
+from tests.compare import assert_same_rows
 
 T0 = dt.datetime(2025, 9, 1, 0, 0)
 
@@ -184,3 +185,10 @@ def test_running_sum_and_nearest_cross_chunks(spark):
     assert nxt == [1, 2, 2, 2, 2, 2, 3, 3]
     cum = S.running_sum(idx, ["v"])
     assert ordered(cum, "_cum_v") == [1, 1, 1, 1, 1, 3, 3, 6]
+
+
+def test_rolling_ghi_same_with_small_buckets(spark, medium):
+    base = IRR.load_archive(spark, medium)
+    day = IRR.rolling_ghi(base).toPandas()
+    small = IRR.rolling_ghi(base, bucket_seconds=3 * 3600).toPandas()
+    assert_same_rows(small, day)
