@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import Column
@@ -33,3 +34,9 @@ def solar_harmonics(ts: Column) -> dict[str, Column]:
     """Second annual harmonic used by the solar feature set."""
     doy = F.dayofyear(ts)
     return {"doy_sin2": F.sin(4 * math.pi * doy / 365.0), "doy_cos2": F.cos(4 * math.pi * doy / 365.0)}
+
+
+def wall_clock(value: str | dt.datetime) -> Column:
+    """A wall-clock literal as TIMESTAMP_NTZ, built from text so no time zone can shift it."""
+    v = dt.datetime.fromisoformat(value) if isinstance(value, str) else value
+    return F.lit(v.isoformat(sep=" ")).cast("timestamp_ntz")

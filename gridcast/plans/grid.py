@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridcast.functions.temporal import wall_clock
 from gridcast.functions.text import clean_number
 from gridcast.operators import html as H
 from gridcast.sources.tables import read_table
@@ -192,7 +193,7 @@ def _latest_row(df: DataFrame) -> DataFrame:
 
 def _ts(value: str | dt.datetime) -> Column:
     v = dt.datetime.fromisoformat(value) if isinstance(value, str) else value
-    return F.lit(v).cast("timestamp_ntz")
+    return wall_clock(v)
 
 
 def grid_status(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

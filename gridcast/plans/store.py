@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridcast.functions.temporal import wall_clock
 from gridcast.functions.text import round_half_away
 from gridcast.operators import series as S
 from gridcast.sources.registry import load_registry
@@ -26,7 +27,7 @@ SLOT_HOURS = 0.25
 
 def ts_lit(value: str | dt.datetime) -> Column:
     v = dt.datetime.fromisoformat(value) if isinstance(value, str) else value
-    return F.lit(v).cast("timestamp_ntz")
+    return wall_clock(v)
 
 
 def _midnight(value: str | dt.datetime) -> dt.datetime:

@@ -192,3 +192,18 @@ def test_rolling_ghi_same_with_small_buckets(spark, medium):
     day = IRR.rolling_ghi(base).toPandas()
     small = IRR.rolling_ghi(base, bucket_seconds=3 * 3600).toPandas()
     assert_same_rows(small, day)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, small):
+    from gridcast.plans import store, telemetry
+    jobs = [lambda: store.zone_labels(spark, small), lambda: store.plant_daily_summary(spark, small),
+            lambda: telemetry.day_ahead_schedule(spark, small)]
+    base = [j().toPandas() for j in jobs]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        shifted = [j().toPandas() for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    for a, b in zip(shifted, base):
+        assert_same_rows(a, b)
