@@ -20,7 +20,7 @@ from gridcast.operators import schedule as SC
 from gridcast.operators import series as S
 from gridcast.sources import registry as REG
 from gridcast.sources import telemetry as T
-from gridcast.sources.tables import ARRIVAL, latest_per_key, read_table, read_with_arrival, table_path
+from gridcast.sources.tables import ARRIVAL, latest_per_key, read_with_arrival, table_path
 
 DEFAULT_SCHEDULE_DATE = "2025-09-30"
 
