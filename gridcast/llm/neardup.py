@@ -9,9 +9,9 @@ about as often as the sets overlap.
 Texts with equal sets become one class.  Classes whose registers agree in one of
 32 bands of four share a bucket; sets with a similarity of 0.75 miss each other
 in all bands five times in a million.  In each bucket the class with the most company is
-compared with all others first, which settles tight groups with few pairs.  Only
-classes that are still in different groups are then compared with each other.
-Candidates pass a likelihood estimate from both sketches before their texts are fetched.
+compared with all others first, which settles tight groups with few pairs.  What
+that shows about two classes in different groups rules out nearly all pairs of them;
+the rest pass a likelihood estimate from both sketches before their full sets are compared.
 
 Null texts and texts without words have no set and stay alone, as do rows
 without an id.  Rows that share an id count as one document; one of their texts
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.llm.components import connected
@@ -127,17 +127,82 @@ def sketch_texts(documents: DataFrame) -> DataFrame:
         run, f"doc_id {kind}, n_shingles long, sum1 long, sum2 long, registers binary")
 
 
-def _sizes_fit(a: str, b: str, percent: int):
+def _sizes_fit(a: str, b: str, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
+def _similar(a: str, b: str, common: str, percent: int) -> Column:
+    return 100 * F.col(common) >= percent * (F.col(a) + F.col(b) - F.col(common))
+
+
+def _side(classes: DataFrame, name: str, *columns: str) -> DataFrame:
+    return classes.select(F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
+
+
+def compare(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Full sets of each pair (a, b): their sizes n_a and n_b, how many shingles are common, and those that only b has."""
+    kind = pairs.schema["a"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text_a"):
+            (one, b1), (other, b2) = shingles(block.column(2)), shingles(block.column(3))
+            sizes = [np.diff(b) for b in (b1, b2)]
+            pair = np.concatenate([np.repeat(np.arange(len(n)), n) for n in sizes])
+            hashes = np.concatenate([one, other])
+            order = np.lexsort((hashes, pair))
+            hashes, pair, second = hashes[order], pair[order], order >= len(one)
+            twin = (hashes[1:] == hashes[:-1]) & (pair[1:] == pair[:-1])
+            common = np.bincount(pair[1:][twin], minlength=len(block))
+            only = second & ~np.append(False, twin)[:len(second)]
+            added = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes[1] - common)).astype(np.int32), hashes[only].view(np.int64))
+            yield pa.record_batch([*block.columns[:2], *map(pa.array, (*sizes, common)), added],
+                                  ["a", "b", "n_a", "n_b", "common", "added"])
+
+    return (pairs.join(_side(classes, "a", "text"), "a").join(_side(classes, "b", "text"), "b")
+            .select("a", "b", "text_a", "text_b")
+            .mapInArrow(run, f"a {kind}, b {kind}, n_a long, n_b long, common long, added array<long>"))
+
+
+def open_pairs(stars: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) from different groups that may be similar, though neither is the center they were compared with.
+
+    What both sets hold lies in the center's set or is one of the shingles that
+    it lacks.  So two sets have at most those shared extra shingles more in
+    common than each has with the center.  Pairs with shared extra shingles are
+    found by them; for the others that bound leaves partners of few sizes.
+    """
+    placed = (stars.join(groups, F.col("b") == F.col("node"), "left")
+              .select("a", "b", F.col("n_b").alias("n"), "common", "added", F.coalesce("component", "b").alias("component")))
+    mixed = placed.groupBy("a").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("a")
+    placed = cut_lineage(placed.join(mixed, "a"))
+
+    shingle = placed.select("a", F.explode("added").alias("shingle"), "b", "n", "common", "component")
+    bridges = (shingle.groupBy("a", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+               .where("low <> high").select("a", "shingle"))
+    shingle = cut_lineage(shingle.join(bridges, ["a", "shingle"]))
+
+    def two(table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+        return tuple(table.select(*keys, *(F.col(c).alias(f"{c}_{s}") for c in table.columns if c not in keys)) for s in "xy")
+
+    apart = F.col("component_x") != F.col("component_y")
+    enough = (100 + percent) * (F.least("common_x", "common_y") + F.col("shared")) >= percent * (F.col("n_x") + F.col("n_y"))
+    x, y = two(shingle, ["a", "shingle"])
+    by_shingle = (x.join(y, ["a", "shingle"]).where(apart & (F.col("b_x") < F.col("b_y")) & _sizes_fit("n_x", "n_y", percent))
+                  .groupBy("a", "b_x", "b_y", "common_x", "common_y", "n_x", "n_y").agg(F.count("*").alias("shared")).where(enough))
+
+    x, y = two(placed.drop("added"), ["a"])
+    least = F.ceil(F.col("n_y") * percent / 100)
+    most = F.floor(F.col("common_y") * (100 + percent) / percent) - F.col("n_y")
+    y = y.where(most >= least).withColumn("n_x", F.explode(F.sequence(least, most)))
+    by_size = x.join(y, ["a", "n_x"]).withColumn("shared", F.lit(0)).where(apart & enough)
+    return (by_shingle.select("b_x", "b_y").union(by_size.select("b_x", "b_y"))
+            .select(F.least("b_x", "b_y").alias("a"), F.greatest("b_x", "b_y").alias("b")).distinct())
+
+
 def confirm(pairs: DataFrame, classes: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough; ``classes`` has node, n, registers and text."""
     kind = pairs.schema["a"].dataType.simpleString()
 
-    def side(name: str, *columns: str) -> DataFrame:
-        return classes.select(F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
-
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
@@ -145,21 +210,10 @@ def confirm(pairs: DataFrame, classes: DataFrame, percent: int = PERCENT) -> Dat
                 close = estimate(one, other, batch.column(2).to_numpy(), batch.column(4).to_numpy())
                 yield batch.select([0, 1]).filter(pa.array(close >= DOUBT * percent / 100))
 
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text_a"):
-            (one, b1), (other, b2) = shingles(block.column(2)), shingles(block.column(3))
-            n1, n2 = np.diff(b1), np.diff(b2)
-            owner = np.concatenate([np.repeat(np.arange(len(n)), n) for n in (n1, n2)])
-            hashes = np.concatenate([one, other])
-            order = np.lexsort((hashes, owner))
-            hashes, owner = hashes[order], owner[order]
-            same = np.bincount(owner[1:][(hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])], minlength=len(n1))
-            yield block.select([0, 1]).filter(pa.array(100 * same >= percent * (n1 + n2 - same)))
-
     names = f"a {kind}, b {kind}"
-    close = (pairs.join(side("a", "n", "registers"), "a").join(side("b", "n", "registers"), "b")
+    close = (pairs.join(_side(classes, "a", "n", "registers"), "a").join(_side(classes, "b", "n", "registers"), "b")
              .select("a", "b", "n_a", "registers_a", "n_b", "registers_b").mapInArrow(likely, names))
-    return close.join(side("a", "text"), "a").join(side("b", "text"), "b").select("a", "b", "text_a", "text_b").mapInArrow(similar, names)
+    return compare(close, classes).where(_similar("n_a", "n_b", "common", percent)).select("a", "b")
 
 
 def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -185,19 +239,12 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     company = members.groupBy("node").agg(F.sum("size").alias("company"))
     centers = (members.join(company, "node").groupBy("bucket")
                .agg(F.max_by(F.struct("node", "n"), F.struct("company", "n", "node")).alias("center")))
-    first = cut_lineage(members.join(centers, "bucket").where("node <> center.node").where(_sizes_fit("n", "center.n", percent))
-                        .select(F.col("center.node").alias("a"), F.col("node").alias("b")).distinct())
-    links = cut_lineage(confirm(first, full, percent))
+    pairs = (members.join(centers, "bucket").where("node <> center.node")
+             .select(F.col("center.node").alias("a"), F.col("node").alias("b")).distinct())
+    stars = cut_lineage(compare(pairs, full))
+    links = stars.where(_similar("n_a", "n_b", "common", percent)).select("a", "b")
     groups = cut_lineage(connected(links))
-
-    placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    rest = cut_lineage(placed.join(mixed.select("bucket"), "bucket").select("bucket", "node", "n", "component"))
-    one, other = (rest.select("bucket", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "component"))) for s in "ab")
-    second = (one.join(other, "bucket").where("node_a < node_b and component_a <> component_b").where(_sizes_fit("n_a", "n_b", percent))
-              .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
-    tested = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = cut_lineage(confirm(second.join(tested, ["a", "b"], "left_anti"), full, percent))
+    more = cut_lineage(confirm(open_pairs(stars, groups, percent), full, percent))
     if not more.isEmpty():
         groups = cut_lineage(connected(links.union(more)))
 
