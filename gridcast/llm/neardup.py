@@ -177,24 +177,30 @@ def open_pairs(stars: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     placed = cut_lineage(placed.join(mixed, "a"))
 
     shingle = placed.select("a", F.explode("added").alias("shingle"), "b", "n", "common", "component")
-    bridges = (shingle.groupBy("a", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-               .where("low <> high").select("a", "shingle"))
-    shingle = cut_lineage(shingle.join(bridges, ["a", "shingle"]))
+    bridges = (shingle.groupBy("a", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("holders"))
+               .where("low <> high").select("a", "shingle", "holders"))
+    # A partner shares at least this many, so one of them is among the rarest of the others.
+    needed = F.greatest(F.lit(1), F.ceil(F.col("n") * percent / 100) - F.col("common"))
+    own = Window.partitionBy("a", "b")
+    shingle = cut_lineage(shingle.join(bridges, ["a", "shingle"])
+                          .withColumn("rank", F.row_number().over(own.orderBy("holders", "shingle")))
+                          .withColumn("extra", F.count("*").over(own)).where(F.col("rank") <= F.col("extra") - needed + 1)
+                          .drop("rank", "holders"))
 
     def two(table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
         return tuple(table.select(*keys, *(F.col(c).alias(f"{c}_{s}") for c in table.columns if c not in keys)) for s in "xy")
 
     apart = F.col("component_x") != F.col("component_y")
-    enough = (100 + percent) * (F.least("common_x", "common_y") + F.col("shared")) >= percent * (F.col("n_x") + F.col("n_y"))
+    enough = (100 + percent) * (F.least("common_x", "common_y") + F.least("extra_x", "extra_y")) >= percent * (F.col("n_x") + F.col("n_y"))
     x, y = two(shingle, ["a", "shingle"])
-    by_shingle = (x.join(y, ["a", "shingle"]).where(apart & (F.col("b_x") < F.col("b_y")) & _sizes_fit("n_x", "n_y", percent))
-                  .groupBy("a", "b_x", "b_y", "common_x", "common_y", "n_x", "n_y").agg(F.count("*").alias("shared")).where(enough))
+    by_shingle = x.join(y, ["a", "shingle"]).where(apart & (F.col("b_x") < F.col("b_y")) & _sizes_fit("n_x", "n_y", percent) & enough)
 
     x, y = two(placed.drop("added"), ["a"])
     least = F.ceil(F.col("n_y") * percent / 100)
     most = F.floor(F.col("common_y") * (100 + percent) / percent) - F.col("n_y")
     y = y.where(most >= least).withColumn("n_x", F.explode(F.sequence(least, most)))
-    by_size = x.join(y, ["a", "n_x"]).withColumn("shared", F.lit(0)).where(apart & enough)
+    alone = (100 + percent) * F.least("common_x", "common_y") >= percent * (F.col("n_x") + F.col("n_y"))
+    by_size = x.join(y, ["a", "n_x"]).where(apart & alone)
     return (by_shingle.select("b_x", "b_y").union(by_size.select("b_x", "b_y"))
             .select(F.least("b_x", "b_y").alias("a"), F.greatest("b_x", "b_y").alias("b")).distinct())
 
