@@ -59,7 +59,7 @@ def web_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack every document's tokens into windows; one row per piece with a checksum of its ids."""
-    pieces = pack_texts(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    pieces = pack_texts(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
 

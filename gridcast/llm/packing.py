@@ -14,8 +14,8 @@ empty text is just the end id.  Repeated rows are packed as often as they occur.
 
 from __future__ import annotations
 
+import base64
 import heapq
-import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -70,28 +70,32 @@ def deal(sizes: np.ndarray, window: int) -> np.ndarray:
         k += 1
 
 
+#: How a byte-level vocabulary splits texts before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 @lru_cache(maxsize=2)
-def _tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+def load_encoder(path: str):
+    """The encoder of a rank file: lines of a base64 token and its id.  Control tokens in a text are plain text."""
+    from tiktoken import Encoding
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 def pack_texts(documents: DataFrame, tokenizer: str, window: int = WINDOW, part: int = PART,
                group: int = GROUP, end_id: int = END_ID) -> DataFrame:
     """One row per piece: doc_id, start, length, ids, doc_tokens, sequence_id and offset.
 
-    ``documents`` has doc_id and text; ``tokenizer`` is the path of a tokenizer
-    file that every worker can read.  ``ids`` holds the piece's token ids as
+    ``documents`` has doc_id and text; ``tokenizer`` is the path of a rank file of
+    a byte-level tokenizer that every worker can read.  ``ids`` holds the piece's token ids as
     little-endian unsigned 32-bit numbers.  Every id of a text lies in exactly
     one piece, and the pieces of a sequence follow each other from offset 0.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _tokenizer(tokenizer).encode_batch_fast
+        encode = load_encoder(tokenizer)
         sequence = TaskContext.get().partitionId() << 32
         rest: list[tuple] = []
 
@@ -117,9 +121,8 @@ def pack_texts(documents: DataFrame, tokenizer: str, window: int = WINDOW, part:
         for block in blocks(batches):
             id_type = block.column(0).type
             whole = []
-            texts = [t or "" for t in block.column(1).to_pylist()]
-            for doc, encoding in zip(block.column(0).to_pylist(), encode(texts, add_special_tokens=False)):
-                ids = np.array([*encoding.ids, end_id], "<u4")
+            for doc, text in zip(block.column(0).to_pylist(), block.column(1).to_pylist()):
+                ids = np.array([*encode(text or ""), end_id], "<u4")
                 full = len(ids) // window * window
                 for at in range(0, full, window):
                     whole.append((doc, at, window, ids[at:at + window].tobytes(), len(ids), sequence, 0))
