@@ -43,7 +43,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenize what is left and pack it into training sequences."""
-    return pack_texts(docs, tokenizer_file("byte_bpe_50k.json"))
+    return pack_texts(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 STAGES = [
