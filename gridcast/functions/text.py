@@ -71,6 +71,7 @@ def reason_text(category: Column, ghi: Column, cloud: Column, wind: Column) -> C
                                                        F.lit("% limits solar output")))
             .when(category == "intermittent_cloud", F.concat(F.lit("Intermittent cloud at "), fmt(cloud, 0),
                                                               F.lit("% causes variable output")))
+            .when((category == "clear") & ghi.isNull(), F.concat(F.lit("Clear sky with cloud cover at "), fmt(F.coalesce(cloud, F.lit(0.0)), 0), F.lit("%")))
             .when(category == "clear", F.concat(F.lit("Clear sky with irradiance "), fmt(ghi, 1),
                                                  F.lit(" W/m²")))
             .when(category == "below_cut_in", F.concat(F.lit("Wind "), fmt(wind, 1),

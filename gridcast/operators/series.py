@@ -52,9 +52,9 @@ def index_series(df: DataFrame, key: str = "plant_id", order: str | list[str] =
     spans = tagged.groupBy(key, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
     before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    # A sorted range partition holds a contiguous run of keys, so ``spans`` has at
-    # most (partitions + distinct keys) rows: a bounded table, safe to broadcast.
-    joined = tagged.join(F.broadcast(spans.select(key, "_pid", "_off", "_m0")), [key, "_pid"])
+    # ``spans`` has at most (partitions + distinct keys) rows; Spark broadcasts it
+    # when its measured size allows.
+    joined = tagged.join(spans.select(key, "_pid", "_off", "_m0"), [key, "_pid"])
     idx = (F.col("_off") + F.col("_mid") - F.col("_m0")).cast("long")
     return (joined.withColumn(IDX, idx)
             .withColumn(CHUNK, F.floor(F.col(IDX) / F.lit(chunk_rows)).cast("long"))

@@ -16,6 +16,7 @@ from gridcast.functions import temporal as TF
 from gridcast.operators import recurrence as RC
 from gridcast.operators import series as S
 from gridcast.sources.registry import DEFAULT_AZIMUTH_DEG, DEFAULT_TILT_DEG, load_plants, load_registry
+from gridcast.sources.telemetry import load_scada
 from gridcast.sources.tables import read_table
 
 ARCHIVE_STEP_MINUTES = 30
@@ -388,13 +389,17 @@ def solar_loss_waterfall(spark: SparkSession, root: str) -> DataFrame:
     cells = cell_temperature_rows(spark, root)
     trips = trip_state(cells, 68.0, 63.0)
     p = p.join(cells, ["plant_id", "timestamp"], "left").join(trips, ["plant_id", "timestamp"], "left")
+    half_hour = F.col("timestamp") - F.make_dt_interval(F.lit(0), F.lit(0), F.minute("timestamp") % 30, F.second("timestamp"))
+    up = (load_scada(spark, root).select("plant_id", half_hour.alias("timestamp"), "availability_flag")
+          .groupBy("plant_id", "timestamp").agg(F.avg("availability_flag").alias("measured_availability")))
+    p = p.join(up, ["plant_id", "timestamp"], "left")
     ageing = SF.not_null_clip(1.0 - SF.AGEING_PER_YEAR * (F.year("timestamp") - SF.AGEING_BASE_YEAR), 0.8, 1.0)
     raw_dc = F.when(F.col("zenith") > SF.SUN_CUTOFF_ZENITH, 0.0).otherwise(
         F.col("dc_mw") * F.col("poa_global") / 1000.0 * (1.0 - SF.TEMP_COEFF * (F.col("cell_temp_c") - 25.0)))
     p = p.withColumns({
         "dc_raw_mw": raw_dc,
         "soiling_loss": F.coalesce("soiling_seen", F.lit(RC.SOILING_START)),
-        "availability": F.lit(1.0),
+        "availability": F.coalesce("measured_availability", F.lit(1.0)),
         "ageing": ageing,
     })
     p = p.withColumn("dc_net_mw", F.col("dc_raw_mw") * (1.0 - F.col("soiling_loss")) * F.col("availability")
@@ -448,7 +453,6 @@ def solar_physics_features(spark: SparkSession, root: str) -> DataFrame:
 
 def training_set_export(spark: SparkSession, root: str) -> DataFrame:
     """Solar physics features with the measured target (SCADA output) for sites that have it."""
-    from gridcast.sources.telemetry import load_scada
     feats = solar_physics_features(spark, root)
     target = load_scada(spark, root).select("plant_id", "timestamp", F.col("generation_mw").alias("target_mw"))
     out = feats.join(target, ["plant_id", "timestamp"])

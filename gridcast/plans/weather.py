@@ -93,8 +93,8 @@ def normalize(decoded: DataFrame) -> DataFrame:
         F.coalesce("wind_direction_10m", F.lit(0.0)).alias("wind_direction_deg"),
         F.coalesce("surface_pressure", F.lit(1013.0)).alias("pressure_hpa"),
         F.coalesce("relative_humidity_2m", F.lit(50.0)).alias("humidity_pct"),
-        F.coalesce(speed("wind_speed_80m"), ws10).alias("wind_speed_80m"),
-        F.coalesce(speed("wind_speed_120m"), speed("wind_speed_100m"), ws10).alias("wind_speed_120m"),
+        F.coalesce(speed("wind_speed_80m"), ws10, F.lit(0.0)).alias("wind_speed_80m"),
+        F.coalesce(speed("wind_speed_120m"), speed("wind_speed_100m"), ws10, F.lit(0.0)).alias("wind_speed_120m"),
     )
 
 
@@ -213,12 +213,12 @@ def order_hits(power: DataFrame, orders: DataFrame) -> DataFrame:
     """(power row, order) pairs with the order in force at the row's time.
 
     An interval join written as an equi-join on (plant, day) plus the range
-    predicate: each order is expanded to the days it covers (open orders to
+    predicate: each order is expanded to the days it covers (at most to
     the last day with power rows), so the join shuffles on plant and day and a
     plant with a long series never meets all its orders in one task.
     """
     last_day = power.agg(F.to_date(F.max("timestamp")).alias("_last"))
-    end_day = F.coalesce(F.to_date(F.col("ends_at") - F.expr("INTERVAL 1 MICROSECOND")), F.col("_last"))
+    end_day = F.least(F.to_date(F.col("ends_at") - F.expr("INTERVAL 1 MICROSECOND")), F.col("_last"))
     # ``last_day`` is a one-row aggregate; attach it with a constant-key join.
     o = orders.withColumn("_one", F.lit(1)).join(last_day.withColumn("_one", F.lit(1)), "_one").drop("_one")
     o = o.withColumn("_day", F.explode(F.sequence(F.to_date("starts_at"), F.greatest(end_day, F.to_date("starts_at")))))
