@@ -8,6 +8,11 @@ A word is either taken whole, with its discounted share of the training tokens,
 or spelled; its probability is the sum of both, so all words share one
 distribution and none has probability 0.
 
+Texts repeat their own words and keep to one language.  So each text draws words
+from its own distribution, which scatters around the common one (a Dirichlet
+with a weight of ``PRIOR_WORDS`` words); its probability is the average over all
+such distributions, which has a closed form in how often each word occurs.
+
 The recursion runs once per distinct word, not per token.  Words above a count
 that at most ``MAX_SHIPPED`` words reach go to all tasks; the rest, which no text
 repeats often, are joined by key.
@@ -33,6 +38,7 @@ from gridcast.session import cut_lineage
 MAX_SHIPPED = 1 << 18
 ROUNDS = 2
 CHUNK = 1 << 14
+PRIOR_WORDS = 1500.0
 LOG10 = float(np.log(10))
 
 
@@ -41,6 +47,23 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 10 == 0
 
 
+def log_gamma(x, log):
+    """Logarithm of the gamma function for x >= 1, for arrays (``np.log``) and columns (``F.log``)."""
+    z = x + 7
+    low = x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5) * (x + 6)
+    series = 1 / (12 * z) - 1 / (360 * z * z * z) + 1 / (1260 * z * z * z * z * z)
+    return (z - 0.5) * log(z) - z + 0.5 * float(np.log(2 * np.pi)) + series - log(low)
+
+
+def log_draws(log_share, n, log, exp, prior: float):
+    """Log weight of drawing ``n`` times (1 or more) what has this log share of the common distribution.
+
+    That is the product of share * prior + i over i from 0 to n - 1.
+    """
+    start = log_share + float(np.log(prior))
+    return start + log_gamma(exp(start) + n, log) - log_gamma(exp(start) + 1, log)
+
+
 class Pieces:
     """Log probability of each vocabulary piece, of ending a word, and their lookup by content."""
 
@@ -144,18 +167,21 @@ def count_words(documents: DataFrame) -> DataFrame:
 
 
 def fit_pieces(words: DataFrame, pieces: Pieces, rounds: int = ROUNDS) -> Pieces:
-    """Fit the piece weights to all training words (word, n) by expected counts."""
+    """Fit the piece weights by expected counts to all training words (word, n), each taken once.
+
+    Spelling stands in for words that training did not hold, and those resemble
+    the many rare words, not the few frequent ones.
+    """
     for _ in range(rounds):
         def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total, seen = np.zeros(len(pieces.keys)), 0.0
             for block in blocks(batches, "word"):
-                n = block.column(1).to_numpy().astype(float)
-                total += pieces.spell(block.column(0), n)[1]
-                seen += n.sum()
+                total += pieces.spell(block.column(0), np.ones(len(block)))[1]
+                seen += len(block)
             used = np.flatnonzero(total)
             yield pa.record_batch([pa.array(np.append(used, -1)), pa.array(np.append(total[used], seen))], ["piece", "n"])
 
-        found = (words.where("n > 0").select("word", "n").mapInArrow(expect, "piece long, n double")
+        found = (words.where("n > 0").select("word").mapInArrow(expect, "piece long, n double")
                  .groupBy("piece").agg(F.sum("n").alias("n")).toPandas())
         at, n = found["piece"].to_numpy(), found["n"].to_numpy()
         if n[at < 0].sum() > 0:
@@ -185,21 +211,22 @@ class WordCounts:
         return np.log10((n + 0.1) / (self.train_tokens + 0.1 * (types + 1)))
 
     def word(self, n: np.ndarray, log_spelled: np.ndarray) -> np.ndarray:
-        """log10 of a word's probability: its discounted share, plus what all discounts leave to spelling."""
-        left = np.log1p(-(self.texts + 0.5) / (self.train_tokens + 1))
+        """Log of a word's share of all words: its discounted count, plus what all discounts leave to spelling."""
         if not self.tokens:
-            return (left + log_spelled) / LOG10
+            return log_spelled
         discount = (self.once + 0.5) / (self.once + 2 * self.twice + 1)
         whole = np.where(n > 0, n - discount, 0) / self.tokens
         with np.errstate(divide="ignore"):
-            return (left + np.logaddexp(np.log(whole), np.log(discount * self.types / self.tokens) + log_spelled)) / LOG10
+            return np.logaddexp(np.log(whole), np.log(discount * self.types / self.tokens) + log_spelled)
 
-    @property
-    def end(self) -> float:
-        return float(np.log10((self.texts + 0.5) / (self.train_tokens + 1)))
+    def length(self, n_words: np.ndarray, prior: float) -> np.ndarray:
+        """Log probability that a text has this many words, less the log weight of that many draws."""
+        end = (self.texts + 0.5) / (self.train_tokens + 1)
+        return np.log(end) + n_words * np.log1p(-end) - log_draws(0.0, n_words, np.log, np.exp, prior)
 
 
-def score_texts(documents: DataFrame, pieces: Pieces, max_shipped: int = MAX_SHIPPED) -> DataFrame:
+def score_texts(documents: DataFrame, pieces: Pieces, max_shipped: int = MAX_SHIPPED,
+                prior: float = PRIOR_WORDS) -> DataFrame:
     """One row per row of ``documents`` (doc_id, text), learned from those that are not held out.
 
     Columns: doc_id, held_out, n_tokens, n_known, train_tokens, base_score and
@@ -238,7 +265,7 @@ def score_texts(documents: DataFrame, pieces: Pieces, max_shipped: int = MAX_SHI
     order = np.argsort(keys)
     values = np.zeros((0, 2)) if common is None else common[["base", "word_score"]].to_numpy()[order]
     shared = documents.sparkSession.sparkContext.broadcast((keys[order], values))
-    end_scores = (float(sizes.base(texts)), sizes.end)
+    base_end = float(sizes.base(texts))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known_keys, known = shared.value
@@ -251,11 +278,14 @@ def score_texts(documents: DataFrame, pieces: Pieces, max_shipped: int = MAX_SHI
             text = np.repeat(np.arange(n_texts), n_words)
             place = np.minimum(np.searchsorted(known_keys, hashes), max(0, len(known_keys) - 1))
             hit = known_keys[place] == hashes if len(known_keys) else np.zeros(len(hashes), bool)
-            sums = [np.bincount(text[hit], known[place[hit], k] if len(known) else None, n_texts) + end_scores[k] for k in (0, 1)]
+            # How often each text holds each common word.
+            pairs, n = np.unique(text[hit] * max(1, len(known)) + place[hit], return_counts=True)
+            owner, word = np.divmod(pairs, max(1, len(known)))
+            base = np.bincount(owner, n * known[word, 0], n_texts) + base_end
+            score = np.bincount(owner, log_draws(known[word, 1], n, np.log, np.exp, prior), n_texts) + sizes.length(n_words, prior)
             yield pa.record_batch([
-                pa.array(row + np.arange(n_texts)), block.column(0), pa.array(hashes[:0].view(np.int64)) if not n_texts else
-                pa.array(row + np.arange(n_texts)), pa.array(np.zeros(n_texts, np.int64)), pa.array(n_words + 1),
-                pa.array(np.bincount(text[hit], minlength=n_texts) + int(texts > 0)), pa.array(sums[0]), pa.array(sums[1])], names)
+                pa.array(row + np.arange(n_texts)), block.column(0), pa.array(row + np.arange(n_texts)), pa.array(np.zeros(n_texts, np.int64)), pa.array(n_words + 1),
+                pa.array(np.bincount(text[hit], minlength=n_texts) + int(texts > 0)), pa.array(base), pa.array(score)], names)
             text, hashes = text[~hit], hashes[~hit]
             rest = np.lexsort((hashes, text))
             text, hashes = text[rest], hashes[rest]
@@ -275,6 +305,6 @@ def score_texts(documents: DataFrame, pieces: Pieces, max_shipped: int = MAX_SHI
                 F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
                 F.sum(F.coalesce("n_known", F.when(F.col("n_trained") > 0, n), zero)).alias("n_known"),
                 F.sum(F.coalesce("base_score", n * F.col("base"))).alias("base_score"),
-                F.sum(F.coalesce("score", n * F.col("word_score"))).alias("score"))
+                (F.sum(F.coalesce("score", log_draws(F.col("word_score"), n, F.log, F.exp, prior))) / LOG10).alias("score"))
             .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",
                     F.lit(sizes.train_tokens).cast("long").alias("train_tokens"), "base_score", "score"))

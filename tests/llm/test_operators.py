@@ -18,7 +18,7 @@ from gridcast.llm.chat import format_chats, read_chats
 from gridcast.llm.components import connected
 from gridcast.llm.decontamination import contamination, drop_contaminated
 from gridcast.llm.jobs import SITE_RULES
-from gridcast.llm.lattice import load_pieces, score_texts
+from gridcast.llm.lattice import load_pieces, log_draws, score_texts
 from gridcast.llm.licenses import BASE_PHRASES, scan_licenses
 from gridcast.llm.neardup import drop_near_duplicates, estimate, near_duplicates, shingles, sketch
 from gridcast.llm.packing import deal, pack_texts
@@ -203,6 +203,13 @@ def test_likelihood_counts_and_bounds(documents, empty):
     assert score_texts(empty, pieces).collect() == []
 
 
+def test_draws_equal_their_product():
+    for share in (1e-300, 1e-9, 0.01, 1.0):
+        for n in (1, 2, 30):
+            plain = math.log(share) + math.log(50) + sum(math.log(share * 50 + i) for i in range(1, n))
+            assert log_draws(np.log(share), n, np.log, np.exp, 50.0) == pytest.approx(plain, rel=1e-9)
+
+
 def test_spelling_adds_up_all_cuts():
     import pyarrow as pa
     pieces = load_pieces(tokenizer("piece_bpe_32k.model"))
