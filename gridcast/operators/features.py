@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.functions import solar as SF
@@ -77,16 +77,16 @@ def feature_matrix(audit: DataFrame, chunk_rows: int = S.DEFAULT_CHUNK_ROWS) ->
     return lag_and_rolling(staged, chunk_rows=chunk_rows, indexed=S.IDX in audit.columns)
 
 
+# Forecast weather that each plant type's output follows, beside the columns of the feature matrix.
+WEATHER_INPUTS = {
+    "solar": ["ghi_wm2", "cloud_cover_pct", "temperature_c", "humidity_pct", "pressure_hpa"],
+    "wind": ["wind_speed_ms", "wind_speed_80m", "wind_speed_120m", "temperature_c", "pressure_hpa"],
+}
+
+
 def feature_list(plant_type: str) -> list[str]:
     """Model inputs by plant type (the solar list excludes the wind columns)."""
-    base = [c for c in FEATURE_MATRIX_COLUMNS if c not in ("plant_id", "timestamp", "plant_type", "plf",
-                                                           "in_training")]
-    base = [c for c in base if c != "is_daytime"]
+    skipped = ["plant_id", "timestamp", "plant_type", "plf", "in_training", "is_daytime"]
     if plant_type == "solar":
-        return [c for c in base if c not in WIND_ONLY]
-    return base
-
-
-def plant_window() -> Window:
-    """Whole-plant ordering, for small per-plant tables only (daily ledgers, summaries)."""
-    return Window.partitionBy("plant_id").orderBy("timestamp")
+        skipped += WIND_ONLY
+    return [c for c in FEATURE_MATRIX_COLUMNS if c not in skipped] + WEATHER_INPUTS[plant_type]

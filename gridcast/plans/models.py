@@ -1,7 +1,7 @@
 """Forecast models: time-ordered folds, baselines, quantile training, scoring, schedules and explanations.
 
-Training runs per plant type on distributed MLlib trees; folds, baselines and
-scores are DataFrame aggregates.  Models are saved under a folder derived from
+Training fits each quantile of each plant type on its own with distributed
+MLlib trees; folds, baselines and scores are DataFrame aggregates.  Models are saved under a folder derived from
 the shared checkpoint folder (or an explicit ``model_dir``) and reused by the
 scoring and explanation jobs, so every job's rows are reproducible from the
 saved models.
@@ -9,7 +9,6 @@ saved models.
 
 from __future__ import annotations
 
-import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -26,6 +25,7 @@ from gridcast.plans import telemetry as TEL
 from gridcast.plans.store import pinball
 from gridcast.session import checkpoint_dir, cut_lineage
 from gridcast.sources.registry import load_registry
+from gridcast.sources.tables import input_version
 
 N_FOLDS = 3
 VAL_MONTHS = 1
@@ -34,9 +34,12 @@ METRICS_SCHEMA = ("plant_type string, quantile double, cv_rmse double, last_fold
                   "persistence_rmse double, climatology_rmse double, coverage double, n_folds int")
 
 
-def default_model_dir(spark: SparkSession, root: str, kind: str = "quantile") -> str:
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_dir(spark)}/models/{kind}-{tag}"
+MODEL_TABLES = ["scada", "nwp", "plant_registry"]
+
+
+def default_model_dir(spark: SparkSession, root: str, kind: str = "quantile", tables: list[str] | None = None) -> str:
+    """Folder of the models for the tables as they are now; changed files get a new one."""
+    return f"{checkpoint_dir(spark)}/models/{kind}-{input_version(spark, root, tables or MODEL_TABLES)}"
 
 
 def _one(df: DataFrame) -> DataFrame:
@@ -162,73 +165,67 @@ def plf_climatology_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- quantile training
 
-def _rmse(df: DataFrame, y: str, yhat: str) -> Column:
-    return F.sqrt(F.avg(F.pow(F.col(y) - F.col(yhat), 2)))
-
+def train_quantile_models(spark: SparkSession, root: str, model_dir: str | None = None, rounds: int = 8,
+                          n: int = N_FOLDS, months: int = VAL_MONTHS, days: int | None = None) -> DataFrame:
+    """Fit P10, P50 and P90 per plant type and fold, save the last fold's models, return the errors.
 
-def train_quantile_models(spark: SparkSession, root: str, model_dir: str | None = None,
-                          max_iter: int = 25) -> DataFrame:
-    """Fit and score per type and fold, save the last fold's models and the metrics; return the metrics."""
+    ``days`` sets day-long windows instead of months.  Histories too short for
+    any fold save an empty set of models and return no rows.
+    """
     path = model_dir or default_model_dir(spark, root)
-    tagged = cut_lineage(folded(spark, root))
-    if tagged.isEmpty():
-        # Spans shorter than the monthly windows: fall back to day-sized windows,
-        # a quarter of the span each, so short histories still train and score.
-        rows = model_rows(spark, root)
-        span_days = rows.agg(F.datediff(F.max("timestamp"), F.min("timestamp"))).first()[0] or 0
-        tagged = cut_lineage(folded(spark, root, days=max(1, span_days // (N_FOLDS + 1))))
-    types = [r[0] for r in tagged.select("plant_type").where(F.col("plant_type").isNotNull()).distinct().collect()]
-    folds = sorted(r[0] for r in tagged.select("fold").distinct().collect())
-    models: dict[str, QM.TypeModel] = {}
-    per_fold = []
-    jobs = [(t, fold) for t in sorted(types) for fold in folds]
-
-    def fit(job: tuple[str, int]) -> tuple[str, int, QM.TypeModel]:
-        t, fold = job
-        part = tagged.where((F.col("plant_type") == t) & (F.col("fold") == fold))
-        return t, fold, QM.fit_type(part.where(F.col("role") == "train"), t, FE.feature_list(t), max_iter=max_iter)
-
-    # Each fit is a distributed MLlib job; independent fits run as concurrent Spark jobs.
-    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
-        fitted = list(pool.map(fit, jobs))
-    for t, fold, m in fitted:
-        if fold == folds[-1]:
-            models[t] = m
-        val = tagged.where((F.col("plant_type") == t) & (F.col("fold") == fold) & (F.col("role") == "val"))
-        pred = QM.predict_type(m, val)
-        per_fold.append(pred.withColumn("_pers", F.coalesce("plf_lag_1", F.lit(0.0))).withColumn("fold", F.lit(fold))
-                        .withColumn("plant_type", F.lit(t)))
-    if not per_fold:
-        return spark.createDataFrame([], METRICS_SCHEMA)
-    allp = per_fold[0]
-    for p in per_fold[1:]:
-        allp = allp.unionByName(p)
-    clim = climatology_rows(tagged).select("fold", "plant_id", "timestamp", "clim_plf")
-    allp = cut_lineage(allp.join(clim, ["fold", "plant_id", "timestamp"], "left"))
-    last = max(folds)
-    rows = []
-    for q, col in zip(QM.QUANTILES, ("plf_p10", "plf_p50", "plf_p90")):
-        fold_rmse = allp.groupBy("plant_type", "fold").agg(_rmse(allp, "plf", col).alias("_r"))
-        cv = fold_rmse.groupBy("plant_type").agg(F.avg("_r").alias("cv_rmse"), F.count(F.lit(1)).alias("n_folds"))
-        lf = allp.where(F.col("fold") == last).groupBy("plant_type").agg(
-            F.avg(pinball(F.col("plf"), F.col(col), q)).alias("last_fold_pinball"),
-            _rmse(allp, "plf", "_pers").alias("persistence_rmse"),
-            _rmse(allp, "plf", "clim_plf").alias("climatology_rmse"),
-            F.avg(F.when((F.col("plf_p10") <= F.col("plf")) & (F.col("plf") <= F.col("plf_p90")), 1.0)
-                  .otherwise(0.0)).alias("coverage"))
-        rows.append(cv.join(lf, "plant_type").withColumn("quantile", F.lit(q)))
-    metrics = rows[0].unionByName(rows[1]).unionByName(rows[2]).select(
-        "plant_type", "quantile", "cv_rmse", "last_fold_pinball", "persistence_rmse", "climatology_rmse", "coverage",
-        F.col("n_folds").cast("int").alias("n_folds"))
-    QM.save(models, metrics, path, spark)
-    return spark.read.schema(METRICS_SCHEMA).json(f"{path}/metrics")
-
-
-def quantile_model_train(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
-    return train_quantile_models(spark, root, model_dir)
-
-
-def models_for(spark: SparkSession, root: str, model_dir: str | None = None) -> dict[str, QM.TypeModel]:
+    rows = model_rows(spark, root)
+    tagged = assign_folds(rows, fold_table(rows, n, months, days))
+    folds = usable_folds(tagged).orderBy("fold").collect()          # at most n rows
+    types = [r[0] for r in rows.select("plant_type").where(F.col("plant_type").isin("solar", "wind")).distinct().collect()]
+
+    def fit(job) -> QM.Boosted:
+        fold, plant_type, quantile = job
+        train = rows.where((F.col("plant_type") == plant_type) & (F.col("timestamp") < F.lit(fold["val_start"])))
+        return QM.fit(train, "plf", FE.feature_list(plant_type), quantile, base="plf_lag_1", rounds=rounds)
+
+    # Fits are distributed and independent of each other, so they run as concurrent Spark jobs.
+    jobs = [(fold, t, q) for fold in folds for t in sorted(types) for q in QM.QUANTILES]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        fitted = dict(zip([(fold["fold"], t, q) for fold, t, q in jobs], pool.map(fit, jobs)))
+
+    errors: dict[tuple[str, int], dict] = {}
+    models: dict[str, QM.Boosted] = {}
+    for fold in folds:
+        models = {f"{t}-{q}": fitted[fold["fold"], t, q] for t in types for q in QM.QUANTILES}
+        val = rows.where((F.col("timestamp") >= F.lit(fold["val_start"])) & (F.col("timestamp") < F.lit(fold["val_end"])))
+        inside = F.col("plf").between(F.col("plf_p10"), F.col("plf_p90")).cast("double")
+        measures = [F.avg(inside).alias("coverage")]
+        for q in QM.QUANTILES:
+            yhat = F.col(f"plf_p{int(q * 100)}")
+            measures += [F.sqrt(F.avg(F.pow(F.col("plf") - yhat, 2))).alias(f"rmse-{q}"),
+                         F.avg(pinball(F.col("plf"), yhat, q)).alias(f"pinball-{q}")]
+        for r in QM.predict_types(val, models).groupBy("plant_type").agg(*measures).collect():
+            errors[r["plant_type"], fold["fold"]] = r.asDict()
+    metrics = []
+    if folds:
+        last = folds[-1]["fold"]
+        newest = tagged.where(F.col("fold") == last)
+        plain = {kind: {r["plant_type"]: r["rmse"] for r in score(found, ["plant_type"], "plf", yhat).collect()}
+                 for kind, found, yhat in (("persistence", persistence_rows(newest), "persist_plf"),
+                                           ("climatology", climatology_rows(newest), "clim_plf"))}
+        for t in sorted(types):
+            scored = [e for (kind, _), e in errors.items() if kind == t]
+            if (t, last) not in errors:
+                continue
+            for q in QM.QUANTILES:
+                metrics.append((t, q, sum(e[f"rmse-{q}"] for e in scored) / len(scored), errors[t, last][f"pinball-{q}"],
+                                plain["persistence"][t], plain["climatology"][t], errors[t, last]["coverage"], len(scored)))
+    QM.save(spark, models, path)
+    found = spark.createDataFrame(metrics, METRICS_SCHEMA)
+    found.coalesce(1).write.mode("overwrite").parquet(f"{path}-metrics")
+    return found
+
+
+def quantile_model_train(spark: SparkSession, root: str, model_dir: str | None = None, days: int | None = None) -> DataFrame:
+    return train_quantile_models(spark, root, model_dir, days=days)
+
+
+def models_for(spark: SparkSession, root: str, model_dir: str | None = None) -> dict[str, QM.Boosted]:
     """Saved models for this input folder; trained and saved first when none exist yet."""
     path = model_dir or default_model_dir(spark, root)
     try:
@@ -240,26 +237,21 @@ def models_for(spark: SparkSession, root: str, model_dir: str | None = None) ->
 
 # ----------------------------------------------------------------------------- scoring and schedules
 
+def registry_features(spark: SparkSession, root: str) -> DataFrame:
+    """Feature rows of registry plants with the capacity in MW."""
+    reg = load_registry(spark, root).select("plant_id", (F.col("capacity_kw") / 1000.0).alias("cap_mw"))
+    return TEL.features(spark, root).join(reg, "plant_id")
+
+
 def scored_rows(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     models = models_for(spark, root, model_dir)
-    feats = TEL.features(spark, root)
-    reg = load_registry(spark, root).select("plant_id", (F.col("capacity_kw") / 1000.0).alias("cap_mw"))
-    rows = feats.join(reg, "plant_id")
-    parts = [QM.predict_type(m, rows.where(F.col("plant_type") == t)) for t, m in sorted(models.items())]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return QM.predict_types(registry_features(spark, root), models)
 
 
 def portfolio_quantile_forecast(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     """P10/P50/P90 MW per registry plant and time, clipped, ordered, night-masked and flagged."""
-    s = scored_rows(spark, root, model_dir)
     cap = F.col("cap_mw")
-    mw = F.array_sort(F.array(F.col("plf_p10") * cap, F.col("plf_p50") * cap, F.col("plf_p90") * cap))
-    night = (F.col("plant_type") == "solar") & ~F.col("is_daytime")
-    s = s.withColumn("_q", F.when(night, F.array(F.lit(0.0), F.lit(0.0), F.lit(0.0))).otherwise(mw))
-    s = s.withColumns({"p10_mw": F.col("_q")[0], "p50_mw": F.col("_q")[1], "p90_mw": F.col("_q")[2]})
+    s = scored_rows(spark, root, model_dir).withColumns({f"p{q}_mw": F.col(f"plf_p{q}") * cap for q in (10, 50, 90)})
     s = s.withColumn("uncertainty_band_mw", F.col("p90_mw") - F.col("p10_mw"))
     flag = SC.confidence_flag(F.col("uncertainty_band_mw"), F.when(cap > 0, cap))
     return s.select("plant_id", "timestamp", "p10_mw", "p50_mw", "p90_mw", "uncertainty_band_mw",
@@ -273,129 +265,89 @@ def quantile_block_schedule(spark: SparkSession, root: str, date: str = DEFAULT_
 
 # ----------------------------------------------------------------------------- explanations
 
-def tree_tables(spark: SparkSession, model: QM.TypeModel) -> list[TS.Tree]:
-    """Tabulate every tree of a saved P50 model (model-sized, read from the model's node table)."""
-    weights = list(model.gbt.treeWeights)
-    nodes_by_tree: dict[int, dict] = {}
-    data = _node_table(spark, model)
-    for r in data:
-        nodes_by_tree.setdefault(r["treeID"], {})[r["id"]] = {
-            "prediction": r["prediction"], "cover": r["cover"], "feature": r["feature"],
-            "threshold": r["threshold"], "left": r["leftChild"], "right": r["rightChild"]}
-    return [TS.build_tree(nodes_by_tree[t], weights[t] * model.shrink) for t in sorted(nodes_by_tree)]
-
-
-def _tree_path(spark: SparkSession, model: QM.TypeModel) -> str:
-    """Folder of the model's saved trees (saving them to the checkpoint folder if never saved)."""
-    if model.path:
-        return model.path
-    path = f"{checkpoint_dir(spark)}/trees-{model.gbt.uid}"
-    model.gbt.write().overwrite().save(path)
-    return path
+def _medians(models: dict[str, QM.Boosted]) -> dict[str, tuple[list[str], list[TS.Tree], str | None, float, float]]:
+    """Per plant type: inputs, tabulated trees, base column, its mean, and the expected prediction."""
+    found = {}
+    for name, m in models.items():
+        plant_type, quantile = name.rsplit("-", 1)
+        if float(quantile) == 0.5:
+            trees = [TS.build_tree(tree) for tree in m.trees]
+            found[plant_type] = (m.features, trees, m.base, m.base_mean, TS.expected_value(trees) + m.start + m.base_mean)
+    return found
 
 
-def _node_table(spark: SparkSession, model: QM.TypeModel) -> list:
-    d = spark.read.parquet(f"{_tree_path(spark, model)}/data")
-    rows = d.select("treeID", F.col("nodeData.id").alias("id"), F.col("nodeData.prediction").alias("prediction"),
-                    F.try_element_at(F.col("nodeData.impurityStats"), F.lit(1)).alias("cover"), F.col("nodeData.gain").alias("gain"),
-                    F.col("nodeData.leftChild").alias("leftChild"), F.col("nodeData.rightChild").alias("rightChild"),
-                    F.col("nodeData.split.featureIndex").alias("feature"),
-                    F.try_element_at(F.col("nodeData.split.leftCategoriesOrThreshold"), F.lit(1)).alias("threshold"))
-    return rows.collect()
+def _attributions(pdf: pd.DataFrame, features: list[str], trees: list[TS.Tree], base: str | None, base_mean: float) -> np.ndarray:
+    """SHAP values in load-factor units.
 
+    The base is an additive term of its column: what it deviates from its mean
+    in training goes to that feature, so base value + sum equals the prediction.
+    """
+    phi = TS.shap_matrix(pdf[[f"_in_{f}" for f in features]].to_numpy(dtype=float), trees)
+    if base in features:
+        value = pdf[f"_in_{base}"].to_numpy(dtype=float)
+        phi[:, features.index(base)] += np.where(value == QM.MISSING, 0.0, value) - base_mean
+    return phi
 
-def _plain(trees: list[TS.Tree]) -> list:
-    return [(t.weight, [(leaf.features, leaf.conditions, leaf.table) for leaf in t.leaves]) for t in trees]
 
+def _staged(rows: DataFrame, models: dict[str, QM.Boosted]) -> DataFrame:
+    features = QM.all_features(models)
+    return QM.with_inputs(rows, features).select("plant_id", "timestamp", "plant_type", "cap_mw", *[f"_in_{f}" for f in features])
 
-def shap_long(rows: DataFrame, model: QM.TypeModel, trees: list[TS.Tree], scale: str | None) -> DataFrame:
-    """One row per (row, feature): SHAP in load-factor units times ``scale`` (NULL scale means 1).
 
-    The persistence base of the P50 model is an additive term of
-    ``plf_lag_1``; its deviation from the training mean goes to that feature
-    and the mean to the base value, so base + Σ SHAP equals the prediction.
-    """
-    feats = model.features
-    expected = TS.expected_value(trees) + model.base_mean
-    lag_pos = feats.index("plf_lag_1") if "plf_lag_1" in feats else -1
-    base_mean = model.base_mean
-    plain = _plain(trees)
-    vals = {f"_f{i}": F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for i, f in enumerate(feats)}
-    src = rows.select("plant_id", "timestamp", (F.col(scale) if scale else F.lit(1.0)).alias("_scale"),
-                      F.coalesce(F.col("plf_lag_1"), F.lit(0.0)).alias("_base") if "plf_lag_1" in rows.columns
-                      else F.lit(0.0).alias("_base"), *[v.alias(k) for k, v in vals.items()])
-    names = np.array(feats)
-    name_rank = np.argsort(np.argsort(names))
+def explained_rows(spark: SparkSession, root: str, model_dir: str | None = None,
+                   where: Column | None = None) -> DataFrame:
+    """One row per plant, time and feature: exact SHAP value of the median forecast, ranked by size."""
+    models = models_for(spark, root, model_dir)
+    medians = _medians(models)
+    rows = registry_features(spark, root)
+    rows = rows if where is None else rows.where(where)
 
     def explain(batches):
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = pdf[[f"_f{i}" for i in range(len(feats))]].to_numpy(dtype=float)
-            n, p = x.shape
-            phi = np.zeros((n, p))
-            for weight, leaves in plain:
-                for lf, conds, table in leaves:
-                    if len(lf) == 0:
-                        continue
-                    pattern = np.zeros(n, dtype=np.int64)
-                    for pos, (f, cs) in enumerate(zip(lf, conds)):
-                        ok = np.ones(n, dtype=bool)
-                        for thr, left in cs:
-                            ok &= (x[:, f] <= thr) if left else (x[:, f] > thr)
-                        pattern |= ok.astype(np.int64) << pos
-                    phi[:, lf] += weight * table[pattern]
-            if lag_pos >= 0:
-                phi[:, lag_pos] += pdf["_base"].to_numpy(dtype=float) - base_mean
-            scale_v = pdf["_scale"].to_numpy(dtype=float)
-            scaled = phi * scale_v[:, None]
-            # rank by |shap| descending, ties by feature name
-            order = np.lexsort((np.broadcast_to(name_rank, (n, p)), -np.abs(scaled)))
-            rank = np.empty((n, p), dtype=np.int32)
-            rank[np.arange(n)[:, None], order] = np.arange(1, p + 1)[None, :]
-            yield pd.DataFrame({
-                "plant_id": np.repeat(pdf["plant_id"].to_numpy(), p),
-                "timestamp": np.repeat(pdf["timestamp"].to_numpy(), p),
-                "feature": np.tile(names, n),
-                "shap": phi.reshape(-1),
-                "shap_mw": scaled.reshape(-1),
-                "base_mw": np.repeat(expected * scale_v, p),
-                "rank": rank.reshape(-1),
-            })
-
-    schema = ("plant_id string, timestamp timestamp_ntz, feature string, shap double, shap_mw double, "
-              "base_mw double, rank int")
-    out = src.mapInPandas(explain, schema)
+            for plant_type, part in pdf.groupby("plant_type"):
+                if plant_type not in medians:
+                    continue
+                features, trees, base, base_mean, expected = medians[plant_type]
+                scale = part["cap_mw"].to_numpy(dtype=float)
+                phi = _attributions(part, features, trees, base, base_mean) * scale[:, None]
+                n, p = phi.shape
+                names = np.array(features)
+                name_rank = np.argsort(np.argsort(names))
+                order = np.lexsort((np.broadcast_to(name_rank, (n, p)), -np.abs(phi)))
+                rank = np.empty((n, p), dtype=np.int32)
+                rank[np.arange(n)[:, None], order] = np.arange(1, p + 1)[None, :]
+                yield pd.DataFrame({
+                    "plant_id": np.repeat(part["plant_id"].to_numpy(), p),
+                    "timestamp": np.repeat(part["timestamp"].to_numpy(), p),
+                    "feature": np.tile(names, n), "shap_mw": phi.reshape(-1),
+                    "base_mw": np.repeat(expected * scale, p), "rank": rank.reshape(-1)})
+
+    out = _staged(rows, models).mapInPandas(
+        explain, "plant_id string, timestamp timestamp_ntz, feature string, shap_mw double, base_mw double, rank int")
     return out.withColumn("direction", F.when(F.col("shap_mw") >= 0, "increase").otherwise("decrease"))
 
 
-def explained_rows(spark: SparkSession, root: str, model_dir: str | None = None,
-                   where: Column | None = None) -> DataFrame:
-    models = models_for(spark, root, model_dir)
-    feats = TEL.features(spark, root)
-    reg = load_registry(spark, root).select("plant_id", (F.col("capacity_kw") / 1000.0).alias("cap_mw"))
-    rows = feats.join(reg, "plant_id")
-    if where is not None:
-        rows = rows.where(where)
-    parts = []
-    for t, m in sorted(models.items()):
-        trees = tree_tables(spark, m)
-        parts.append(shap_long(rows.where(F.col("plant_type") == t), m, trees, "cap_mw")
-                     .withColumn("plant_type", F.lit(t)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def local_shap(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     return explained_rows(spark, root, model_dir).select("plant_id", "timestamp", "feature", "shap_mw", "base_mw",
                                                          "direction", "rank")
 
 
 def global_importance(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
-    e = explained_rows(spark, root, model_dir)
-    imp = e.groupBy("plant_type", "feature").agg(F.avg(F.abs("shap")).alias("importance"))
+    """Mean absolute SHAP value per plant type and feature; each batch of rows sends on only its sums."""
+    models = models_for(spark, root, model_dir)
+    medians = _medians(models)
+
+    def add_up(batches):
+        for pdf in batches:
+            for plant_type, part in pdf.groupby("plant_type"):
+                if plant_type in medians:
+                    features, trees, base, base_mean, _ = medians[plant_type]
+                    total = np.abs(_attributions(part, features, trees, base, base_mean)).sum(axis=0)
+                    yield pd.DataFrame({"plant_type": plant_type, "feature": features, "total": total, "n": len(part)})
+
+    sums = _staged(registry_features(spark, root), models).mapInPandas(
+        add_up, "plant_type string, feature string, total double, n long")
+    imp = sums.groupBy("plant_type", "feature").agg((F.sum("total") / F.sum("n")).alias("importance"))
     w = Window.partitionBy("plant_type").orderBy(F.col("importance").desc(), F.col("feature"))
     return imp.withColumn("rank", F.row_number().over(w).cast("int"))
 
@@ -425,19 +377,11 @@ def block_explanation(spark: SparkSession, root: str, plant_id: str = "PV-PARK-0
 
 def gain_importance(spark: SparkSession, root: str, k: int = 20, model_dir: str | None = None) -> DataFrame:
     """Top ``k`` features per type and quantile by total split gain, normalized to the total."""
-    models = models_for(spark, root, model_dir)
-    parts = []
-    for t, m in sorted(models.items()):
-        d = spark.read.parquet(f"{_tree_path(spark, m)}/data").where(F.col("nodeData.leftChild") >= 0)
-        names = F.element_at(F.array(*[F.lit(f) for f in m.features]), F.col("nodeData.split.featureIndex") + 1)
-        g = d.groupBy(names.alias("feature")).agg(F.sum("nodeData.gain").alias("_g"))
-        parts.append(g.withColumn("plant_type", F.lit(t)))
-    gains = parts[0]
-    for p in parts[1:]:
-        gains = gains.unionByName(p)
-    total = Window.partitionBy("plant_type")
-    imp = gains.withColumn("importance", F.coalesce(F.try_divide(F.col("_g"), F.sum("_g").over(total)), F.lit(0.0)))
-    imp = imp.withColumn("quantile", F.explode(F.array(*[F.lit(q) for q in QM.QUANTILES])))
-    w = Window.partitionBy("plant_type", "quantile").orderBy(F.col("importance").desc(), F.col("feature"))
-    ranked = imp.withColumn("rank", F.row_number().over(w).cast("int"))
+    gains = [(*name.rsplit("-", 1), m.features[node.feature], node.gain * node.cover)
+             for name, m in models_for(spark, root, model_dir).items() for tree in m.trees for node in tree if node.left >= 0]
+    splits = spark.createDataFrame(gains, "plant_type string, quantile string, feature string, gain double")
+    found = splits.groupBy("plant_type", F.col("quantile").cast("double").alias("quantile"), "feature").agg(F.sum("gain").alias("_g"))
+    group = Window.partitionBy("plant_type", "quantile")
+    imp = found.withColumn("importance", F.coalesce(F.try_divide(F.col("_g"), F.sum("_g").over(group)), F.lit(0.0)))
+    ranked = imp.withColumn("rank", F.row_number().over(group.orderBy(F.col("importance").desc(), F.col("feature"))).cast("int"))
     return ranked.where(F.col("rank") <= k).select("plant_type", "quantile", "feature", "importance", "rank")

@@ -23,6 +23,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def input_version(spark: SparkSession, root: str, names: list[str]) -> str:
+    """A tag of the tables' files (path, size and time) that changes when a file is added or replaced."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([table_path(root, n) for n in names]).select("path", "length", "modificationTime"))
+    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0].lower()
+
+
 def read_with_arrival(spark: SparkSession, path: str) -> DataFrame:
     """Read Parquet and tag every row with its arrival position.
 
@@ -55,8 +62,8 @@ def add_missing_doubles(df: DataFrame, names: list[str]) -> DataFrame:
 def latest_per_key(df: DataFrame, keys: list[str], order: str | Column, columns: list[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` value.
 
-    Runs as a hash aggregate with map-side partial aggregation, so repeated
-    keys collapse before the shuffle and no key needs a sorted window.
+    Runs as an aggregate that collapses repeated keys before the shuffle, so no
+    key needs a window; Spark sorts by key for it, as rows are not fixed-width.
     """
     order_col = F.col(order) if isinstance(order, str) else order
     payload = [c for c in columns if c not in keys]
