@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.plans import grid, models, store, weather
+from gridcast.plans import forecasting, grid, models, store, weather
 from gridcast.streaming import grid as grid_stream
 from gridcast.streaming import scada as scada_stream
 from gridcast.sources.telemetry import SCADA_COLUMNS, load_scada
@@ -57,6 +57,22 @@ def test_grid_stream_equals_batch(spark, medium):
     assert logs == spark.read.parquet(f"{medium}/grid_pages.parquet").count()
 
 
+def test_solar_base_model_transfers_to_unseen_sites(spark, medium):
+    sites = forecasting.solar_base_model_train(spark, medium).collect()
+    assert sites
+    for r in sites:
+        others = sum(s["test_rows"] for s in sites) - r["test_rows"]
+        assert r["train_rows"] == others
+        assert r["train_rows"] < 1000 or r["transfer_rmse"] < r["baseline_rmse"]
+
+
+def test_short_history_trains_no_models(spark, small):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert models.quantile_model_train(spark, small, folder).collect() == []
+    assert models.portfolio_quantile_forecast(spark, small, folder).collect() == []
+    assert models.gain_importance(spark, small, model_dir=folder).collect() == []
+
+
 def test_window_replace_is_idempotent(spark, odd):
     cur = store.current_store(spark, odd)
     again = store.replace_rows(cur, cur)
@@ -82,8 +98,9 @@ def model_dir():
 
 
 def test_quantile_models_laws(spark, medium, model_dir):
-    metrics = models.quantile_model_train(spark, medium, model_dir).collect()
-    assert {r["plant_type"] for r in metrics} == {"solar", "wind"}
+    metrics = models.train_quantile_models(spark, medium, model_dir, n=1, days=5).collect()
+    assert {(r["plant_type"], r["quantile"]) for r in metrics} == {(t, q) for t in ("solar", "wind") for q in (0.1, 0.5, 0.9)}
+    assert all(r["cv_rmse"] <= r["persistence_rmse"] for r in metrics if r["quantile"] == 0.5)
     for r in metrics:
         assert 0.6 <= r["coverage"] <= 0.95
     fc = models.portfolio_quantile_forecast(spark, medium, model_dir)
