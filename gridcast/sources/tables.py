@@ -18,6 +18,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """The table's path as a pattern that fits only itself: streams take a single file only by pattern."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one Parquet table ``<root>/<name>.parquet``."""
     return spark.read.parquet(table_path(root, name))

@@ -1,21 +1,20 @@
 """Dispatch-board pages as a stream: extract readings, log fetches, keep the latest revision per site time.
 
-Every micro-batch writes its zone and station readings and its log rows into
-a partition named after the batch id (overwritten on replay, so a replay adds
-nothing twice) and merges its state readings into the latest-revision table
-(greatest page id per site time).  The latest table is the only state and is
-bounded by the number of distinct site times; late pages simply merge.
+Every micro-batch writes its state, zone and station readings and its log rows
+into folders named after the batch id.  A replay overwrites only its own batch, so
+it adds nothing twice and a crash loses nothing.  The latest revision per site time
+is an aggregate over the state readings; the stream itself keeps no state, however
+late a page comes.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.plans import grid as G
 from gridcast.session import checkpoint_dir, cut_lineage
+from gridcast.sources.tables import input_version, stream_path
 
 LATEST_COLUMNS = ["sldc_ts", "page_id", "scraped_at", "frequency", "state_demand_mw", "total_generation_mw",
                   "wind_mw", "solar_mw"]
@@ -31,27 +30,19 @@ def _ok(pages: DataFrame, kind: str) -> DataFrame:
     return pages.where((F.col("kind") == kind) & (F.col("http_status") == 200) & F.col("html").isNotNull())
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def process_batch(pages: DataFrame, batch_id: int, work: str) -> None:
-    spark = pages.sparkSession
     pages = cut_lineage(pages)
     state = G.state_readings(_ok(pages, "state"))
     zones = G.zone_readings(_ok(pages, "zones"))
     stations = G.station_readings(_ok(pages, "stations"))
     log = G.scrape_log(pages, state, zones, stations)
-    for name, df in (("zones", zones), ("stations", stations), ("log", log)):
+    for name, df in (("state", state), ("zones", zones), ("stations", stations), ("log", log)):
         df.write.mode("overwrite").parquet(f"{work}/{name}/batch={batch_id}")
-    latest_path = f"{work}/latest"
-    fresh = G.latest_per_site_time(state)
-    if _exists(spark, latest_path):
-        fresh = spark.read.parquet(latest_path).unionByName(fresh.select(*spark.read.parquet(latest_path).columns))
-        fresh = G.latest_per_site_time(fresh)
-    cut_lineage(fresh).write.mode("overwrite").parquet(latest_path)
+
+
+def latest_revisions(spark: SparkSession, work: str) -> DataFrame:
+    """The newest page's reading for each site time, over all batches so far."""
+    return G.latest_per_site_time(spark.read.parquet(f"{work}/state"))
 
 
 def run_grid_stream(spark: SparkSession, source_folder: str, work: str,
@@ -63,8 +54,7 @@ def run_grid_stream(spark: SparkSession, source_folder: str, work: str,
 
 
 def grid_scrape_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Stream ``<root>/grid_pages.parquet`` and return the latest revision per site time."""
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    folder = work or f"{checkpoint_dir(spark)}/streams/grid-{tag}"
-    run_grid_stream(spark, root, folder, name_glob="grid_pages.parquet")
-    return spark.read.parquet(f"{folder}/latest").select(*LATEST_COLUMNS)
+    """Stream the ``grid_pages`` table and return the latest revision per site time."""
+    folder = work or f"{checkpoint_dir(spark)}/streams/grid-{input_version(spark, root, ['grid_pages'])}"
+    run_grid_stream(spark, stream_path(root, "grid_pages"), folder, name_glob="*.parquet")
+    return latest_revisions(spark, folder).select(*LATEST_COLUMNS)

@@ -50,13 +50,39 @@ def test_grid_stream_equals_batch(spark, medium):
     src = split_file(f"{medium}/grid_pages.parquet", "grid_pages", 4)
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     grid_stream.run_grid_stream(spark, src, work)
-    got = spark.read.parquet(f"{work}/latest").select(*grid_stream.LATEST_COLUMNS).toPandas()
+    got = grid_stream.latest_revisions(spark, work).select(*grid_stream.LATEST_COLUMNS).toPandas()
     batch = grid.latest_per_site_time(grid.grid_state_extract(spark, medium)).select(*grid_stream.LATEST_COLUMNS)
     assert_same_rows(got, batch.toPandas())
     logs = spark.read.parquet(f"{work}/log").count()
     assert logs == spark.read.parquet(f"{medium}/grid_pages.parquet").count()
 
 
+def test_streams_read_tables_stored_as_a_file_or_a_folder(spark, odd):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("grid_pages", "scada"):
+        os.symlink(split_file(f"{odd}/{name}.parquet", name, 2), f"{root}/{name}.parquet")
+    both = [grid_stream.grid_scrape_stream(spark, r, tempfile.mkdtemp(prefix="run-", dir="/tmp")).toPandas() for r in (odd, root)]
+    assert len(both[0]) and len(both[0]) == len(both[1])
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    scada_stream.run_scada_stream(spark, f"{root}/scada.parquet", work, name_glob="*.parquet", rebuild=False)
+    assert scada_stream.read_table(spark, f"{work}/table").count() == load_scada(spark, odd).count()
+
+
+def test_replay_restores_dates_lost_in_a_crash(spark, odd):
+    src = split_file(f"{odd}/scada.parquet", "scada", 2)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    scada_stream.run_scada_stream(spark, src, work, rebuild=False)
+    whole = scada_stream.read_table(spark, f"{work}/table").count()
+    last = spark.read.parquet(f"{src}/scada-001.parquet").withColumns({"_file": F.lit("x"), "_row": F.monotonically_increasing_id()})
+    # The table as a crash in the middle of the second batch's write could leave it: its dates are gone.
+    touched = last.select(F.to_date("timestamp").alias("date")).distinct()
+    left = spark.read.parquet(f"{work}/table").join(touched, "date", "left_anti")
+    left.write.partitionBy("date").parquet(f"{work}/broken")
+    os.rename(f"{work}/table-staged", f"{work}/broken-staged")
+    scada_stream.upsert_batch(last, 1, f"{work}/broken")
+    assert scada_stream.read_table(spark, f"{work}/broken").count() == whole
+
+
 def test_solar_base_model_transfers_to_unseen_sites(spark, medium):
     sites = forecasting.solar_base_model_train(spark, medium).collect()
     assert sites
