@@ -17,6 +17,9 @@ from gridcast.llm.quality import fit_quality, keep_good
 from gridcast.llm.repeats import cut_repeats
 from gridcast.session import cut_lineage
 
+#: Passages of so many words are cut where they repeat.
+PASSAGE_WORDS = 51
+
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
@@ -29,8 +32,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut long passages that occur more than once; a document that loses all its text stays, empty."""
-    cut = cut_repeats(docs, "string").select("row.*", "text").select(*docs.columns)
+    """Cut passages of over 50 words or of 400 bytes that occur more than once; a document that loses all its text stays, empty."""
+    cut = cut_repeats(docs, "string", n_words=PASSAGE_WORDS).select("row.*", "text").select(*docs.columns)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut

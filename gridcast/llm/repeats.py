@@ -8,6 +8,9 @@ whole more than once are repeated from end to end.  Different stretches around o
 one task, which sorts their suffixes and compares neighbours.  Anchors with very
 many different stretches are settled by counting the hashes of their strings instead.
 
+Runs of words are found in the same way, in texts that have a code of fixed width in place of each
+word.  So a run counts by its words, however short they are and whatever stands between them.
+
 Null texts are empty.  A string that also starts in another row counts as
 repeated even if that row is an exact copy with the same id.
 """
@@ -22,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.llm.suffixes import repeated_starts
-from gridcast.llm.text import SpanHasher, blocks, mix, text_bytes
+from gridcast.llm.text import SpanHasher, blocks, mix, text_bytes, word_spans
 from gridcast.session import cut_lineage
 
 LENGTH = 400
@@ -31,6 +34,10 @@ STEP = 1 << 21
 PLACE = np.uint64((1 << 24) - 1)
 SORTED_BYTES = 1 << 20
 MAX_STRETCHES = 4096
+#: Characters of a word's code, and words that anchor a run.
+CODE = 5
+GRAM_WORDS = 12
+LETTER = np.array([c >= 128 or chr(c).isalnum() for c in range(256)])
 
 
 def stretches(data: np.ndarray, starts: np.ndarray, length: int = LENGTH, gram: int = GRAM) -> Iterator[tuple[np.ndarray, ...]]:
@@ -63,6 +70,40 @@ def _text_key() -> Column:
 
 def find_repeats(documents: DataFrame, length: int = LENGTH, gram: int = GRAM, max_stretches: int = MAX_STRETCHES) -> DataFrame:
     """text_key and spans (start and end in bytes, sorted, maybe overlapping) of each text with repeated strings."""
+    return _find(documents.select(_text_key(), "text"), length, gram, max_stretches)
+
+
+def word_codes(column: pa.Array) -> pa.Array:
+    """Each text with ``CODE`` characters in place of each word; marks around a word do not count."""
+    data, starts = text_bytes(column)
+    first, end, bounds = word_spans(data, starts)
+    letters = np.flatnonzero(LETTER[data])
+    low, high = np.searchsorted(letters, first), np.searchsorted(letters, end)
+    some = low < high
+    inner = first.copy(), end.copy()
+    inner[0][some], inner[1][some] = letters[low[some]], letters[high[some] - 1] + 1
+    words = SpanHasher(data)(*inner)
+    codes = np.empty((len(words), CODE), np.uint8)
+    for k in range(CODE):
+        words, codes[:, k] = words // np.uint64(127), words % np.uint64(127) + np.uint64(1)
+    return pa.Array.from_buffers(pa.string(), len(starts) - 1,
+                                 [None, pa.py_buffer((bounds * CODE).astype(np.int32)), pa.py_buffer(codes)])
+
+
+def find_repeated_runs(documents: DataFrame, n_words: int) -> DataFrame:
+    """text_key and runs (first word and the one after the last, maybe overlapping) of each text with repeated runs of ``n_words`` words."""
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            yield pa.record_batch([block.column(0), word_codes(block.column(1))], ["text_key", "text"])
+
+    coded = documents.select(_text_key(), "text").mapInArrow(code, "text_key long, text string")
+    return (_find(coded, n_words * CODE, min(GRAM_WORDS, n_words) * CODE, MAX_STRETCHES)
+            .select("text_key", F.transform("spans", lambda s: F.struct(
+                F.ceil(s["start"] / CODE).alias("start"), F.floor(s["end"] / CODE).alias("end"))).alias("runs")))
+
+
+def _find(texts: DataFrame, length: int, gram: int, max_stretches: int) -> DataFrame:
+    """The spans of repeated strings in ``texts`` (text_key, text)."""
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             data, starts = text_bytes(block.column(1))
@@ -74,15 +115,14 @@ def find_repeats(documents: DataFrame, length: int = LENGTH, gram: int = GRAM, m
                                       ["anchor", "content", "text_key", "start", "count"])
 
     around = Window.partitionBy("anchor")
-    shared = cut_lineage(documents.select(_text_key(), "text")
-                         .mapInArrow(anchored, "anchor long, content long, text_key long, start long, count int")
+    shared = cut_lineage(texts.mapInArrow(anchored, "anchor long, content long, text_key long, start long, count int")
                          .withColumn("n", F.count("*").over(around)).where("n > 1").drop("n"))
     kinds = cut_lineage(shared.groupBy("anchor", "content")
                         .agg(F.count("*").alias("n"), F.min(F.struct("text_key", "start", "count")).alias("sample")))
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     wanted = kinds.join(mixed, "anchor").select("anchor", "content", "kinds", "sample.*")
-    texts = documents.select(_text_key(), F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("data"))
-    samples = cut_lineage(wanted.join(texts, "text_key")
+    data = texts.select("text_key", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("data"))
+    samples = cut_lineage(wanted.join(data, "text_key")
                           .select("anchor", "content", "kinds", "count",
                                   F.substring("data", F.col("start").cast("int") + 1, F.col("count") + length - 1).alias("bytes")))
 
@@ -153,25 +193,42 @@ def find_repeats(documents: DataFrame, length: int = LENGTH, gram: int = GRAM, m
     return spans.groupBy("text_key").agg(F.array_sort(F.collect_set("span")).alias("spans"))
 
 
-def cut_repeats(documents: DataFrame, text_type: str = "binary", length: int = LENGTH) -> DataFrame:
-    """``documents`` without its repeated strings.
+def cut_repeats(documents: DataFrame, text_type: str = "binary", length: int = LENGTH, n_words: int | None = None) -> DataFrame:
+    """``documents`` without its repeated strings and, if ``n_words`` is given, without repeated runs of so many words.
 
     Each row keeps all columns but ``text``, as the struct ``row``.  Added are
     text (what is left: bytes, or with ``text_type`` "string" a text without
     characters that were cut apart), n_bytes, n_removed and n_spans.
     """
-    found = cut_lineage(find_repeats(documents, length))
+    found = find_repeats(documents, length)
+    if n_words:
+        found = found.join(find_repeated_runs(documents, n_words), "text_key", "full")
+    else:
+        found = found.withColumn("runs", F.lit(None).cast("array<struct<start: long, end: long>>"))
+    found = cut_lineage(found)
     others = [c for c in documents.columns if c != "text"]
     joined = (documents.select(F.struct(*others).alias("row"), "text", _text_key()).join(found, "text_key", "left")
-              .select("row", "text", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends")))
+              .select("row", "text", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"),
+                      F.col("runs.start").alias("first_words"), F.col("runs.end").alias("next_words")))
+
+    def run_spans(block: pa.RecordBatch) -> Iterator[list[tuple[int, int]]]:
+        """Where each text's runs lie in bytes, with the white space after them."""
+        if block.column(4).null_count == len(block):
+            yield from ([] for _ in range(len(block)))
+            return
+        data, starts = text_bytes(block.column(1))
+        first, _, bounds = word_spans(data, starts)
+        for k, (low, high) in enumerate(zip(block.column(4).to_pylist(), block.column(5).to_pylist())):
+            edges = np.append(first[bounds[k]:bounds[k + 1]], starts[k + 1]) - starts[k] if low else None
+            yield [(int(edges[a]), int(edges[b])) for a, b in zip(low or (), high or ())]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             out = []
-            for text, starts, ends in zip(*(block.column(k).to_pylist() for k in (1, 2, 3))):
+            for text, starts, ends, runs in zip(*(block.column(k).to_pylist() for k in (1, 2, 3)), run_spans(block)):
                 data = (text or "").encode()
                 kept, at, n_spans = [], 0, 0
-                for start, end in zip(starts or (), ends or ()):
+                for start, end in sorted([*zip(starts or (), ends or ()), *runs]):
                     if start > at or not n_spans:
                         kept.append(data[at:start])
                         n_spans += 1

@@ -14,6 +14,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpus_pipeline import cut_repeated_passages
 from gridcast.llm.chat import format_chats, read_chats
 from gridcast.llm.components import connected
 from gridcast.llm.decontamination import contamination, drop_contaminated
@@ -145,6 +146,21 @@ def test_repeated_strings_equal_brute_force(documents, empty):
     assert {k: cover(v) for k, v in every.items()} == {k: cover(v) for k, v in hashed.items()}
 
 
+def test_passages_of_51_words_are_cut(spark):
+    # Made up for the test: passages of very short words planted in clean texts, with other marks and blanks around them.
+    rng = random.Random(8)
+    clean = [" ".join(f"{rng.getrandbits(24):x}" for _ in range(300)) for _ in range(9)]
+    runs = {n: " ".join(rng.choices("abcdefgh", k=n)) for n in (50, 51)}
+    halves = [(c[:c.index(" ", 900) + 1], c[c.index(" ", 900) + 1:]) for c in clean]
+    url = "/".join(f"{rng.getrandbits(60):x}" for _ in range(40))
+    rows = [(0, clean[0]), (1, halves[1][0] + runs[51] + " " + halves[1][1]), (2, halves[2][0] + '"' + runs[51].replace(" ", "\n", 3) + '." ' + halves[2][1]),
+            (3, halves[3][0] + runs[50] + " " + halves[3][1]), (4, halves[4][0] + runs[50] + " " + halves[4][1]),
+            (5, clean[5] + " " + url), (6, clean[6] + "\n" + url), (7, runs[51] + "\n"), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = {r.doc_id: r.text for r in cut_repeated_passages(spark, docs, "").collect()}
+    assert left == {0: clean[0], 1: clean[1], 2: clean[2], 3: rows[3][1], 4: rows[4][1], 5: clean[5] + " ", 6: clean[6] + "\n", 7: "", 8: ""}
+
+
 def test_contamination_equals_brute_force(spark, documents, empty):
     source = dict(texts())
     items = [(1, source[2]), (2, source[89][3000:3600]), (3, "TWO words"), (4, None), (5, "...")]
