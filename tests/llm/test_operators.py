@@ -260,6 +260,18 @@ def test_quality_counts(spark, documents, empty):
     assert judge_quality(empty, fit_quality(empty, labels.limit(0))).collect() == []
 
 
+def test_short_trusted_texts_do_not_lower_the_threshold(spark):
+    # Made up for the test: good and poor texts of different words, and trusted texts of one poor word.
+    rng = random.Random(4)
+    good, poor = ([f"{p}{k}" for k in range(400)] for p in ("good", "poor"))
+    rows = [(i, " ".join(rng.choices(good, k=200))) for i in range(200)]
+    rows += [(i, " ".join(rng.choices(poor, k=200))) for i in range(200, 300)]
+    rows += [(i, rng.choice(poor)) for i in range(300, 400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(not 200 <= i < 300), 0) for i in range(400)], "doc_id long, quality int, toxic int")
+    assert {r.doc_id for r in keep_good(docs, fit_quality(docs, labels, prior=100)).collect()} == set(range(200))
+
+
 def test_packing_is_a_round_trip(documents, empty):
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
