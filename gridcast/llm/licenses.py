@@ -40,7 +40,8 @@ BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general publi
 
 #: Words that a text with any license notice has one of.
 TRIGGERS = ("license", "licence", "licensed", "licenced", "copyright", "spdx", "rights reserved", "public domain",
-            "released under", "distributed under", "terms of")
+            "released under", "distributed under", "available under", "published under", "terms of",
+            "hereby granted", "permission to use", "redistribution and use")
 
 #: Label, keyword, and how notices write the license's name.
 LICENSE_NAMES = (

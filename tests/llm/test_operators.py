@@ -20,7 +20,7 @@ from gridcast.llm.components import connected
 from gridcast.llm.decontamination import contamination, drop_contaminated
 from gridcast.llm.jobs import SITE_RULES
 from gridcast.llm.lattice import load_pieces, log_draws, score_texts
-from gridcast.llm.licenses import BASE_PHRASES, scan_licenses
+from gridcast.llm.licenses import BASE_PHRASES, TRIGGERS, scan_licenses, signature_rules
 from gridcast.llm.neardup import drop_near_duplicates, estimate, near_duplicates, shingles, sketch
 from gridcast.llm.packing import deal, pack_texts
 from gridcast.llm.quality import fit_quality, judge_quality, keep_good
@@ -202,6 +202,31 @@ def test_license_scan(documents, empty):
     assert scan_licenses(empty).collect() == []
 
 
+def matches(pattern: str) -> set[str]:
+    """Some texts that a license rule matches, with each choice of each group among them."""
+    found = set()
+    for k in range(24):
+        text, group = pattern, re.compile(r"\(\?:([^()]*)\)(\??)|\[(.)(?:-.|.)\]|(.)\?(?!:)")
+        while m := group.search(text):
+            options = m[1].split("|") if m[1] is not None else [m[3] or m[4]]
+            options += [""] * bool(m[2] or m[4])
+            text = text[:m.start()] + options[k % len(options)] + text[m.end():]
+        assert re.fullmatch(pattern, text), (pattern, text)
+        found.add(text)
+    return found
+
+
+def test_every_license_rule_fires_on_its_own_match(spark):
+    alone = sorted({(text, rule.keyword) for rule in signature_rules() for text in matches(rule.pattern)})
+    assert [x for x in alone if x[1] not in x[0] or not any(f" {t}" in f" {x[0]}" for t in TRIGGERS)] == []
+    found = scan_licenses(spark.createDataFrame(enumerate(sorted({text for text, _ in alone})), "doc_id long, text string"))
+    assert found.where("labels = '' or score = 0").collect() == []
+    notices = [(1, "Content is available under CC BY-SA 3.0 unless otherwise noted"),
+               (2, "Permission is hereby granted, free of charge, to any person obtaining a copy")]
+    labels = {r.doc_id: r.labels for r in scan_licenses(spark.createDataFrame(notices, "doc_id long, text string")).collect()}
+    assert labels == {1: "cc-by-sa", 2: "mit"}
+
+
 def test_likelihood_counts_and_bounds(documents, empty):
     pieces = load_pieces(tokenizer("piece_bpe_32k.model"))
     rows = [(i, [*WORDS.findall((t or "").translate(LOWER)), None]) for i, t in texts()]
