@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import base64
 import heapq
+import json
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -76,11 +78,17 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 @lru_cache(maxsize=2)
 def load_encoder(path: str):
-    """The encoder of a rank file: lines of a base64 token and its id.  Control tokens in a text are plain text."""
+    """The encoder of a rank file: lines of a base64 token and its id.
+
+    The JSON file of the same name beside it lists the added tokens, such as
+    <|endoftext|>.  Each of them in a text becomes its single id.
+    """
     from tiktoken import Encoding
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    added = json.loads(Path(path).with_suffix(".json").read_text("utf-8"))["added_tokens"]
+    encoding = Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={t["content"]: t["id"] for t in added})
+    return partial(encoding.encode, allowed_special="all")
 
 
 def pack_texts(documents: DataFrame, tokenizer: str, window: int = WINDOW, part: int = PART,
@@ -88,7 +96,7 @@ def pack_texts(documents: DataFrame, tokenizer: str, window: int = WINDOW, part:
     """One row per piece: doc_id, start, length, ids, doc_tokens, sequence_id and offset.
 
     ``documents`` has doc_id and text; ``tokenizer`` is the path of a rank file of
-    a byte-level tokenizer that every worker can read.  ``ids`` holds the piece's token ids as
+    a byte-level tokenizer that every worker can read, as is its JSON file.  ``ids`` holds the piece's token ids as
     little-endian unsigned 32-bit numbers.  Every id of a text lies in exactly
     one piece, and the pieces of a sequence follow each other from offset 0.
     """

@@ -57,7 +57,9 @@ def texts() -> list[tuple[int | None, str | None]]:
     rows += [(i, prose(rng, 30) + shared + prose(rng, 30)) for i in range(70, 75)]
     rows += [(80, None), (81, ""), (82, " \n\t "), (83, "one"), (84, "Two words"), (85, "two words"), (86, long), (87, long),
              (88, "a" * 3000), (89, prose(rng, 9000)), (90, "Released under the MIT License. mit license, Mit License"),
-             (91, "Licensed under the Apache License, Version 2.0."), (92, "Licensed under the GNU General Public License, version 3."), (None, "no id " * 20), (None, None)]
+             (91, "Licensed under the Apache License, Version 2.0."), (92, "Licensed under the GNU General Public License, version 3."), (None, "no id " * 20), (None, None),
+             # Made up for the test: a text about a tokenizer's control token.
+             (93, "Models end a text with <|endoftext|>, or<|endoftext|><|endoftext|> twice; <|endoftext| is none.")]
     return rows
 
 
