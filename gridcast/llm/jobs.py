@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.llm.centroids import cluster_vectors
 from gridcast.llm.decontamination import contamination
 from gridcast.llm.lattice import load_pieces, score_texts
 from gridcast.llm.licenses import scan_licenses
@@ -15,6 +16,8 @@ from gridcast.llm.neardup import near_duplicates
 from gridcast.llm.packing import pack_texts
 from gridcast.llm.quality import fit_quality, judge_quality
 from gridcast.llm.repeats import cut_repeats
+from gridcast.llm.setjoin import join_similar
+from gridcast.llm.spelling import count_words, group_spellings, letter_runs, slip
 from gridcast.llm.urls import SiteRule, judge_urls
 from gridcast.llm.warc import read_archives, write_archives
 from gridcast.session import checkpoint_dir
@@ -88,3 +91,19 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Cut every string of 400 bytes that occurs more than once out of the documents."""
     return (cut_repeats(table(spark, folder, "documents"))
             .select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256")))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the spellings of the documents' words, with slips of one letter at fixed places."""
+    runs = letter_runs(table(spark, folder, "documents"))
+    return group_spellings(count_words(runs.select(slip(F.col("doc_id"), F.col("run")).alias("word"))))
+
+
+def similar_text_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that share four fifths of their five-word shingles, without missing a link."""
+    return join_similar(table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster all embeddings around 40 centroids in five rounds."""
+    return cluster_vectors(table(spark, folder, "embeddings"))
