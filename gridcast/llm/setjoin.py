@@ -35,6 +35,8 @@ PERCENT = 80
 #: Cells of the table that tells frequent shingles from rare ones.
 CELLS = 1 << 20
 CELL_ROWS = 1 << 12
+#: Cells this many doublings above the mean hold shingles that are frequent.
+FREQUENT = 6
 #: Shingles of a family that one task holds.
 FAMILY_SHINGLES = 2_000_000
 #: Nodes under one node of a tree.
@@ -44,14 +46,19 @@ PAIRS = 1 << 14
 ELEMENTS = 1 << 20
 
 
+def named_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted shingles of each text, where each text's begin, and a number that names the set."""
+    hashes, bounds = shingles(texts)
+    sums = np.append(np.uint64(0), np.cumsum(hashes, dtype=np.uint64))
+    return hashes, bounds, mix(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)
+
+
 def describe_sets(documents: DataFrame) -> DataFrame:
-    """doc_id, text_key, n_shingles and the number that names the set, per row of ``documents`` (doc_id, text)."""
+    """doc_id, text_key, n_shingles and the set's name ``node``, per row of ``documents`` (doc_id, text)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            hashes, bounds = shingles(block.column(2))
-            sums = np.append(np.uint64(0), np.cumsum(hashes, dtype=np.uint64))
-            sums = mix(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)
-            yield pa.record_batch([*block.columns[:2], pa.array(np.diff(bounds)), pa.array(sums)], ["doc_id", "text_key", "n_shingles", "node"])
+            _, bounds, node = named_sets(block.column(2))
+            yield pa.record_batch([*block.columns[:2], pa.array(np.diff(bounds)), pa.array(node)], ["doc_id", "text_key", "n_shingles", "node"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return (documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
@@ -85,32 +92,58 @@ def frequency_ranks(texts: DataFrame, cells: int = CELLS) -> np.ndarray:
     return ranks.reshape(-1)
 
 
-def rare_shingles(texts: DataFrame, ranks: np.ndarray, percent: int) -> DataFrame:
-    """node and shingle: for each of ``texts`` (node, text), as many of its rarest shingles as similar sets must share one of."""
-    shared = texts.sparkSession.sparkContext.broadcast(ranks)
+def shared_rare_shingles(documents: DataFrame, ranks: np.ndarray, percent: int) -> DataFrame:
+    """node and shingle: the rarest shingles of each set, as many as similar sets must share one of, if another set has them too.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Those in very frequent cells are taken to have company, so that their
+    holders can be spread over many tasks.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(ranks)
+    frequent = int(ranks.mean()) + FREQUENT
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            hashes, bounds = shingles(block.column(1))
+            hashes, bounds, node = named_sets(block.column(0))
             sizes = np.diff(bounds)
             owner = np.repeat(np.arange(len(sizes)), sizes)
             rank = shared.value[(hashes % np.uint64(len(shared.value))).astype(np.int64)]
             order = np.lexsort((hashes, rank, owner))
             needed = -(-sizes * percent // 100)
-            first = np.arange(len(hashes)) - bounds[owner] <= (sizes - needed)[owner]
-            chosen = order[first]
-            yield pa.record_batch([block.column(0).take(pa.array(owner[chosen])), pa.array(hashes[chosen].view(np.int64))], ["node", "shingle"])
-
-    return texts.select("node", "text").mapInArrow(run, "node long, shingle long")
-
-
-def families(rare: DataFrame) -> DataFrame:
-    """center and node: nodes with a common row in ``rare`` (node, shingle) share a center; nodes without company have none."""
-    common = rare.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1").select("shingle")
-    common = cut_lineage(rare.join(common, "shingle"))
+            once = np.zeros(len(sizes), bool)
+            once[np.unique(node, return_index=True)[1]] = True
+            chosen = order[(np.arange(len(hashes)) - bounds[owner] <= (sizes - needed)[owner]) & once[owner]]
+            of = node[owner[chosen]]
+            spread = np.where(rank[chosen] >= frequent, 1 + of % 1021, 0).astype(np.int32)
+            yield pa.record_batch([pa.array(hashes[chosen].view(np.int64)), pa.array(of), pa.array(spread)], ["shingle", "node", "spread"])
+
+    def in_company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before, alone = (None, None), None
+        for batch in batches:
+            shingle, node, spread = (c.to_numpy() for c in batch.columns)
+            if not len(shingle):
+                continue
+            same = np.append(shingle[0] == before[0], shingle[1:] == shingle[:-1])
+            new = ~(same & np.append(node[0] == before[1], node[1:] == node[:-1]))
+            at = np.flatnonzero(new)
+            joins = same[at] | (spread[at] > 0)
+            keep = joins | np.append(same[at[1:]], False)[:len(at)]
+            if alone and len(at) and same[at[0]]:
+                yield pa.record_batch([pa.array([alone[0]]), pa.array([alone[1]])], ["shingle", "node"])
+            if len(at):
+                last = at[-1]
+                alone = None if keep[-1] else (shingle[last], node[last])
+            yield pa.record_batch([pa.array(shingle[at[keep]]), pa.array(node[at[keep]])], ["shingle", "node"])
+            before = shingle[-1], node[-1]
+
+    return (documents.select("text").mapInArrow(choose, "shingle long, node long, spread int")
+            .repartition("shingle", "spread").sortWithinPartitions("shingle", "node").mapInArrow(in_company, "shingle long, node long"))
+
+
+def families(common: DataFrame) -> DataFrame:
+    """center and node: nodes that hold the same shingle in ``common`` (shingle, node) share a center."""
     company = common.groupBy("node").agg(F.count("*").alias("company"))
     centers = (common.join(company, "node").groupBy("shingle")
-               .agg(F.max_by("node", F.struct("company", F.xxhash64("node"), "node")).alias("center")))
+               .agg(F.max_by("node", F.struct("company", "node")).alias("center")))
     return common.join(centers, "shingle").select("center", "node").distinct()
 
 
@@ -273,19 +306,25 @@ def _shares(members: DataFrame, name: str, limit: int) -> DataFrame:
 
 
 def link_families(members: DataFrame, texts: DataFrame, percent: int, limit: int = FAMILY_SHINGLES) -> DataFrame:
-    """Links (a, b) that connect all similar sets of each family in ``members`` (center, node, n); ``texts`` has node and text.
+    """Links (a, b) that connect all similar sets of each family in ``members`` (center, node, n and keys of ``texts``).
 
-    A family too large for one task is dealt into shares that all hold its
-    center.  Members that this leaves unlinked with the center are then
-    compared with the whole family, again in shares.
+    ``texts`` has text and keys that tell each node's text.  A family too large
+    for one task is dealt into shares that all hold its center.  Members that
+    this leaves unlinked with the center are then compared with the whole family, again in shares.
     """
+    keys = [c for c in texts.columns if c != "text"]
+
+    def with_text(dealt: DataFrame) -> DataFrame:
+        tiles = dealt.groupBy("node", *keys).agg(F.collect_set(F.struct("tile", "linked", "first")).alias("tiles"))
+        return texts.join(tiles, keys).select("node", "text", F.explode("tiles").alias("at")).select("at.*", "node", "text")
+
     shares = cut_lineage(_shares(members, "shares", limit))
     share = F.pmod(F.xxhash64("node"), F.col("shares")).cast("int")
     is_center = F.col("center") == F.col("node")
     tiles = F.when(is_center, F.sequence(F.lit(0), F.col("shares") - 1)).otherwise(F.array(share))
-    dealt = members.join(shares, "center").select("center", "node", is_center.alias("first"), F.explode(tiles).alias("share"))
-    links = cut_lineage(tree_links(dealt.join(texts, "node").withColumns(
-        {"tile": F.xxhash64("center", "share"), "linked": F.col("node")}), percent))
+    dealt = (members.join(shares, "center").withColumns({"first": is_center, "linked": F.col("node")})
+             .withColumn("share", F.explode(tiles)).withColumn("tile", F.xxhash64("center", "share")))
+    links = cut_lineage(tree_links(with_text(dealt), percent))
 
     large = shares.where("shares > 1").select("center")
     if large.isEmpty():
@@ -299,8 +338,8 @@ def link_families(members: DataFrame, texts: DataFrame, percent: int, limit: int
     one = (placed.where("rest").withColumn("i", F.pmod(F.xxhash64("node"), F.col("rests")).cast("int"))
            .withColumn("j", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))))
     other = placed.withColumn("j", share).withColumn("i", F.explode(F.sequence(F.lit(0), F.col("rests") - 1)))
-    dealt = one.unionByName(other).select("node", "linked", F.lit(False).alias("first"), F.xxhash64("center", "i", "j").alias("tile")).distinct()
-    return links.union(tree_links(dealt.join(texts, "node"), percent))
+    dealt = one.unionByName(other).withColumns({"first": F.lit(False), "tile": F.xxhash64("center", "i", "j")})
+    return links.union(tree_links(with_text(dealt), percent))
 
 
 def join_similar(documents: DataFrame, percent: int = PERCENT, limit: int = FAMILY_SHINGLES) -> DataFrame:
@@ -311,15 +350,11 @@ def join_similar(documents: DataFrame, percent: int = PERCENT, limit: int = FAMI
     sets = cut_lineage(describe_sets(documents))
     known = sets.where("n_shingles > 0 and doc_id is not null")
     classes = cut_lineage(known.groupBy("node").agg(F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n"),
-                                                    F.min(F.struct("text_key", "doc_id")).alias("sample")))
-    samples = classes.select("node", "sample.*")
-    texts = (documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").join(samples, ["doc_id", "text_key"])
-             .select("node", "text"))
-
-    rare = cut_lineage(rare_shingles(texts, frequency_ranks(documents), percent))
-    members = cut_lineage(families(rare).join(classes.select("node", "n"), "node"))
-    wanted = cut_lineage(texts.join(members.select("node").distinct(), "node").dropDuplicates(["node"]))
-    links = link_families(members, wanted, percent, limit)
+                                                    F.min(F.struct("doc_id", "text_key")).alias("sample")))
+    common = cut_lineage(shared_rare_shingles(documents.where("doc_id is not null"), frequency_ranks(documents), percent))
+    members = cut_lineage(families(common).join(classes.select("node", "n", "sample.*"), "node"))
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    links = link_families(members, texts, percent, limit)
     # An id on rows with different texts links them.
     several = known.groupBy("doc_id").agg(F.min("node").alias("b"), F.max("node").alias("high")).where("b <> high")
     links = links.union(known.join(several, "doc_id").select(F.col("node").alias("a"), "b"))
