@@ -1,16 +1,19 @@
 """Join texts by the overlap of their shingle sets with signature trees.
 
 A text's set holds its distinct runs of five words; a text with fewer words has
-all of them as one shingle.  Texts with equal sets become one class.
+all of them as one shingle.  Texts with equal sets become one class, with a bitmap of
+its shingles as signature.
 
 To be similar enough, two sets must share one of their rarest shingles: with a
 wanted similarity of 80 %, one of the rarest fifth of each.  Classes that share such a shingle go
-to the same family, named after the one of them that shares most.  A family's
-sets form a tree: each node holds the combined bitmap of the shingles below it and the least and greatest set size.  The tree is
-walked against itself, two nodes at a time.  A pair of nodes is left out if the common bits
-and the sizes rule out the wanted similarity, or if all that lies below is linked already.  What is
-left at the bottom is compared in full.  No link is missed: the bounds are exact, and only links inside
-a linked group are skipped.
+to the same family, named after the one of them that shares most.  A family's signatures form a tree: each node
+holds the combined bitmap of what lies below it, and the least and greatest set size.  The tree is walked against itself,
+two nodes at a time.  A pair of nodes is left out if the common bits and the sizes rule
+out the wanted similarity, or if all that lies below is connected already.
+
+What the signatures leave possible connects sets to far fewer and smaller groups, each set in one.  Their
+texts are then fetched and their trees walked again, now with a full comparison
+at the bottom.  No link is missed: the bounds are exact, and only links inside a connected group are skipped.
 
 Null texts and texts without words have no set and stay alone, as do rows
 without an id.  Rows that share an id count as one document, linked by any of its texts.
@@ -22,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,11 +42,14 @@ CELL_ROWS = 1 << 12
 #: Cells this many doublings above the mean hold shingles that are frequent.
 FREQUENT = 6
 #: Shingles of a family that one task holds.
-FAMILY_SHINGLES = 2_000_000
+FAMILY_SHINGLES = 4_000_000
+#: A signature has a word of 64 bits for so many shingles, or more.
+SHINGLES_PER_WORD = 32
 #: Nodes under one node of a tree.
 FAN = 8
-#: Pairs of nodes, and elements of sets, that are looked at together.
+#: Pairs of nodes, pairs of bitmaps, and elements of sets that are looked at together.
 PAIRS = 1 << 14
+BITMAP_BYTES = 1 << 22
 ELEMENTS = 1 << 20
 
 
@@ -53,16 +60,29 @@ def named_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, bounds, mix(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)
 
 
+def signatures(hashes: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """A bitmap of each set, whose length is a power of two that grows with the set."""
+    sizes = np.diff(bounds)
+    words = 1 << np.ceil(np.log2(np.maximum(sizes / SHINGLES_PER_WORD, 4))).astype(np.int64)
+    begins = np.append(0, np.cumsum(words))
+    bits = np.zeros(begins[-1], np.uint64)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    place = mix(hashes) & (64 * words[owner] - 1).astype(np.uint64)
+    np.bitwise_or.at(bits, begins[owner] + (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
+    return [bits[a:b].tobytes() for a, b in zip(begins, begins[1:])]
+
+
 def describe_sets(documents: DataFrame) -> DataFrame:
-    """doc_id, text_key, n_shingles and the set's name ``node``, per row of ``documents`` (doc_id, text)."""
+    """doc_id, text_key, n_shingles, signature and the set's name ``node``, per row of ``documents`` (doc_id, text)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            _, bounds, node = named_sets(block.column(2))
-            yield pa.record_batch([*block.columns[:2], pa.array(np.diff(bounds)), pa.array(node)], ["doc_id", "text_key", "n_shingles", "node"])
+            hashes, bounds, node = named_sets(block.column(2))
+            yield pa.record_batch([*block.columns[:2], pa.array(np.diff(bounds)), pa.array(node), pa.array(signatures(hashes, bounds), pa.binary())],
+                                  ["doc_id", "text_key", "n_shingles", "node", "signature"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return (documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-            .mapInArrow(run, f"doc_id {kind}, text_key long, n_shingles long, node long"))
+            .mapInArrow(run, f"doc_id {kind}, text_key long, n_shingles long, node long, signature binary"))
 
 
 def frequency_ranks(texts: DataFrame, cells: int = CELLS) -> np.ndarray:
@@ -139,35 +159,45 @@ def shared_rare_shingles(documents: DataFrame, ranks: np.ndarray, percent: int)
             .repartition("shingle", "spread").sortWithinPartitions("shingle", "node").mapInArrow(in_company, "shingle long, node long"))
 
 
-def families(common: DataFrame) -> DataFrame:
-    """center and node: nodes that hold the same shingle in ``common`` (shingle, node) share a center."""
-    company = common.groupBy("node").agg(F.count("*").alias("company"))
-    centers = (common.join(company, "node").groupBy("shingle")
+def families(common: DataFrame, sizes: DataFrame) -> DataFrame:
+    """family, node, n and first of nodes that hold the same shingle in ``common`` (shingle, node) and have like ``sizes`` (node, n).
+
+    A family spans two neighbouring doublings of the size.  It is named after
+    the member that shares most, which comes first.
+    """
+    doubling = F.floor(F.log2("n")).cast("int")
+    banded = common.join(sizes, "node").withColumn("band", F.explode(F.array(doubling, doubling + 1)))
+    shared = banded.groupBy("shingle", "band").agg(F.count("*").alias("holders")).where("holders > 1").drop("holders")
+    banded = cut_lineage(banded.join(shared, ["shingle", "band"]))
+    company = banded.groupBy("node").agg(F.count("*").alias("company"))
+    centers = (banded.join(company, "node").groupBy("shingle", "band")
                .agg(F.max_by("node", F.struct("company", "node")).alias("center")))
-    return common.join(centers, "shingle").select("center", "node").distinct()
+    return (banded.join(centers, ["shingle", "band"])
+            .select(F.xxhash64("center", "band").alias("family"), "node", "n", (F.col("center") == F.col("node")).alias("first")).distinct())
 
 
 class Forest:
     """Signature trees over the sets of many groups at once.
 
-    Set k holds ``hashes[bounds[k]:bounds[k + 1]]``; ``group`` rises and ``linked`` names what each set is linked with.
+    ``group`` rises and ``linked`` names what each set is connected with.  If
+    ``sets`` gives the shingles of all sets and where each one's begin, links
+    are confirmed in full; else what the signatures leave possible is one.
     """
 
-    def __init__(self, hashes: np.ndarray, bounds: np.ndarray, group: np.ndarray, linked: np.ndarray, percent: int):
-        self.percent, self.linked, self.bounds = percent, linked, bounds
-        self.sizes = np.diff(bounds)
-        names, codes = np.unique(hashes, return_inverse=True)
-        self.span = max(1, len(names))
-        owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        self.codes = codes
-        self.keys = owner * self.span + codes
-        words = 1 << int(np.clip(np.ceil(np.log2(np.median(self.sizes) / 8)), 3, 7))
-        bits = np.zeros((len(self.sizes), words), np.uint64)
-        place = mix(hashes) % np.uint64(64 * words)
-        np.bitwise_or.at(bits.reshape(-1), owner * words + (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
-        extra = self.sizes - np.bitwise_count(bits).sum(axis=1)
+    def __init__(self, signatures: list[bytes], sizes: np.ndarray, group: np.ndarray, linked: np.ndarray, percent: int,
+                 sets: tuple[np.ndarray, np.ndarray] | None = None):
+        self.percent, self.linked, self.sizes, self.full = percent, linked, sizes, sets is not None
+        if self.full:
+            hashes, self.bounds = sets
+            names, self.codes = np.unique(hashes, return_inverse=True)
+            self.span = max(1, len(names))
+            self.keys = np.repeat(np.arange(len(sizes)), sizes) * self.span + self.codes
+        width = max(map(len, signatures))
+        # A shorter bitmap is repeated: it then holds all bits that its shingles could have.
+        bits = np.frombuffer(b"".join(s * (width // len(s)) for s in signatures), np.uint64).reshape(len(sizes), -1)
+        extra = sizes - np.bitwise_count(bits).sum(axis=1, dtype=np.int64) * [len(s) for s in signatures] // width
         #: Per level: where the nodes' children begin, combined bits, least and greatest size, most shingles beyond the bits.
-        self.levels = [(np.arange(len(self.sizes) + 1), bits, self.sizes, self.sizes, extra)]
+        self.levels = [(np.arange(len(sizes) + 1), bits, sizes, sizes, extra)]
         while True:
             begins = np.append(True, group[1:] != group[:-1])
             if begins.all():
@@ -193,10 +223,13 @@ class Forest:
         _, bits, low, high, extra = self.levels[level]
         p = self.percent
         fits = (100 * high[a] >= p * low[b]) & (100 * high[b] >= p * low[a])
-        at = np.flatnonzero(fits)
-        a, b = a[at], b[at]
-        most = np.bitwise_count(bits[a] & bits[b]).sum(axis=1, dtype=np.int64) + np.minimum(extra[a], extra[b])
-        fits[at] = (100 + p) * np.minimum(most, np.minimum(high[a], high[b])) >= p * (low[a] + low[b])
+        some = np.flatnonzero(fits)
+        step = max(1, BITMAP_BYTES // bits[:1].nbytes)
+        for k in range(0, len(some), step):
+            at = some[k:k + step]
+            one, other = a[at], b[at]
+            most = np.bitwise_count(bits[one] & bits[other]).sum(axis=1, dtype=np.int64) + np.minimum(extra[one], extra[other])
+            fits[at] = (100 + p) * np.minimum(most, np.minimum(high[one], high[other])) >= p * (low[one] + low[other])
         return fits
 
     def similar(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -235,8 +268,11 @@ class Forest:
         """Links among the given pairs; sets they connect are linked from now on."""
         open_ = self.linked[a] != self.linked[b]
         a, b = a[open_], b[open_]
-        yes = self.similar(a, b)
+        yes = self._possible(0, a, b)
         a, b = a[yes], b[yes]
+        if self.full:
+            yes = self.similar(a, b)
+            a, b = a[yes], b[yes]
         if len(a):
             self._merge(a, b)
         return a, b
@@ -277,69 +313,75 @@ class Forest:
 
 
 def tree_links(members: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect all similar sets of each tile of ``members`` (tile, node, linked, first, text)."""
+    """Links (a, b) that connect all similar sets of each tile of ``members`` (tile, node, linked, first, n, signature and maybe text)."""
+    full = "text" in members.columns
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
-            sets = [shingles(block.column(0)) for block in blocks(table.select(["text"]).to_batches())]
-            hashes, sizes = np.concatenate([h for h, _ in sets]), np.concatenate([np.diff(b) for _, b in sets])
-            starts = np.cumsum(sizes) - sizes
-            tile, linked, first = (table.column(c).to_numpy() for c in ("tile", "linked", "first"))
-            order = np.lexsort((sizes, linked, ~first, tile))
-            sizes, tile = sizes[order], tile[order]
-            bounds = np.append(0, np.cumsum(sizes))
-            hashes = hashes[np.arange(bounds[-1]) + np.repeat(starts[order] - bounds[:-1], sizes)]
-            forest = Forest(hashes, bounds, tile, linked[order], percent)
+            # Trees whose signatures have the same length are walked together.
+            tile, length = table.column("tile").to_numpy(), pc.binary_length(table.column("signature")).to_numpy()
             heads = np.flatnonzero(np.append(True, tile[1:] != tile[:-1]))
-            others = np.setdiff1d(np.arange(len(tile)), heads)
-            found = [forest.compare(heads[np.searchsorted(heads, others, "right") - 1], others), *forest.links()]
-            a, b = (order[np.concatenate(side)] for side in zip(*found))
-            nodes = table.column("node").combine_chunks()
-            yield pa.record_batch([nodes.take(pa.array(a)), nodes.take(pa.array(b))], ["a", "b"])
+            length = np.repeat(np.maximum.reduceat(length, heads), np.diff(np.append(heads, len(tile))))
+            for some in np.unique(length):
+                yield solve(table.filter(pa.array(length == some)))
+
+    def solve(table: pa.Table) -> pa.RecordBatch:
+        sizes, tile, linked, first = (table.column(c).to_numpy() for c in ("n", "tile", "linked", "first"))
+        order = np.lexsort((sizes, linked, ~first, tile))
+        starts, sizes, tile = (np.cumsum(sizes) - sizes)[order], sizes[order], tile[order]
+        sets = None
+        if full:
+            hashes = np.concatenate([shingles(block.column(0))[0] for block in blocks(table.select(["text"]).to_batches())])
+            bounds = np.append(0, np.cumsum(sizes))
+            sets = hashes[np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)], bounds
+        forest = Forest(table.column("signature").take(pa.array(order)).to_pylist(), sizes, tile, linked[order], percent, sets)
+        heads = np.flatnonzero(np.append(True, tile[1:] != tile[:-1]))
+        others = np.setdiff1d(np.arange(len(tile)), heads)
+        found = [forest.compare(heads[np.searchsorted(heads, others, "right") - 1], others), *forest.links()]
+        a, b = (order[np.concatenate(side)] for side in zip(*found))
+        nodes = table.column("node").to_numpy()
+        return pa.record_batch([pa.array(nodes[a]), pa.array(nodes[b])], ["a", "b"])
 
-    return (members.select("tile", "node", "linked", "first", "text").repartition("tile").sortWithinPartitions("tile")
-            .mapInArrow(run, "a long, b long"))
+    columns = ["tile", "node", "linked", "first", "n", "signature", *(["text"] if full else [])]
+    return members.select(columns).repartition("tile").sortWithinPartitions("tile").mapInArrow(run, "a long, b long")
 
 
 def _shares(members: DataFrame, name: str, limit: int) -> DataFrame:
-    """center and, as ``name``, how many tasks its ``members`` (center, n) need."""
-    return members.groupBy("center").agg(F.ceil(F.sum("n") / limit).cast("int").alias(name))
+    """family and, as ``name``, how many tasks its ``members`` (family, n) need."""
+    return members.groupBy("family").agg(F.ceil(F.sum("n") / limit).cast("int").alias(name))
 
 
-def link_families(members: DataFrame, texts: DataFrame, percent: int, limit: int = FAMILY_SHINGLES) -> DataFrame:
-    """Links (a, b) that connect all similar sets of each family in ``members`` (center, node, n and keys of ``texts``).
+def link_families(members: DataFrame, sets: DataFrame, percent: int, limit: int = FAMILY_SHINGLES) -> DataFrame:
+    """Links (a, b) that connect all similar sets of each family in ``members`` (family, node, n, first).
 
-    ``texts`` has text and keys that tell each node's text.  A family too large
-    for one task is dealt into shares that all hold its center.  Members that
-    this leaves unlinked with the center are then compared with the whole family, again in shares.
+    ``sets`` has one row per node with its signature and, for a comparison in full, its text.  A family
+    too large for one task is dealt into shares that all hold its first member.  Members that this
+    leaves unlinked with that are then compared with the whole family, again in shares.
     """
-    keys = [c for c in texts.columns if c != "text"]
-
-    def with_text(dealt: DataFrame) -> DataFrame:
-        tiles = dealt.groupBy("node", *keys).agg(F.collect_set(F.struct("tile", "linked", "first")).alias("tiles"))
-        return texts.join(tiles, keys).select("node", "text", F.explode("tiles").alias("at")).select("at.*", "node", "text")
+    def fetch(dealt: DataFrame) -> DataFrame:
+        return dealt.select("node", "n", "tile", "linked", "first").distinct().join(sets, "node")
 
     shares = cut_lineage(_shares(members, "shares", limit))
     share = F.pmod(F.xxhash64("node"), F.col("shares")).cast("int")
-    is_center = F.col("center") == F.col("node")
-    tiles = F.when(is_center, F.sequence(F.lit(0), F.col("shares") - 1)).otherwise(F.array(share))
-    dealt = (members.join(shares, "center").withColumns({"first": is_center, "linked": F.col("node")})
-             .withColumn("share", F.explode(tiles)).withColumn("tile", F.xxhash64("center", "share")))
-    links = cut_lineage(tree_links(with_text(dealt), percent))
+    tiles = F.when(F.col("first"), F.sequence(F.lit(0), F.col("shares") - 1)).otherwise(F.array(share))
+    dealt = (members.join(shares, "family").withColumn("linked", F.col("node"))
+             .withColumn("share", F.explode(tiles)).withColumn("tile", F.xxhash64("family", "share")))
+    links = cut_lineage(tree_links(fetch(dealt), percent))
 
-    large = shares.where("shares > 1").select("center")
+    large = shares.where("shares > 1").select("family")
     if large.isEmpty():
         return links
     linked = connected(links).withColumnRenamed("component", "linked")
-    placed = members.join(large, "center").join(linked, "node", "left").withColumn("linked", F.coalesce("linked", "node"))
-    own = placed.where(is_center).select("center", F.col("linked").alias("main"))
-    placed = cut_lineage(placed.join(own, "center").withColumn("rest", F.col("linked") != F.col("main")))
-    both = _shares(placed.where("rest"), "rests", limit // 2).join(_shares(placed, "shares", limit // 2), "center")
-    placed = placed.join(both, "center")
+    placed = members.join(large, "family").join(linked, "node", "left").withColumn("linked", F.coalesce("linked", "node"))
+    main = placed.where("first").select("family", F.col("linked").alias("main"))
+    placed = cut_lineage(placed.join(main, "family").withColumn("rest", F.col("linked") != F.col("main")))
+    both = _shares(placed.where("rest"), "rests", limit // 2).join(_shares(placed, "shares", limit // 2), "family")
+    placed = placed.join(both, "family")
     one = (placed.where("rest").withColumn("i", F.pmod(F.xxhash64("node"), F.col("rests")).cast("int"))
            .withColumn("j", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))))
     other = placed.withColumn("j", share).withColumn("i", F.explode(F.sequence(F.lit(0), F.col("rests") - 1)))
-    dealt = one.unionByName(other).withColumns({"first": F.lit(False), "tile": F.xxhash64("center", "i", "j")})
-    return links.union(tree_links(with_text(dealt), percent))
+    dealt = one.unionByName(other).withColumns({"first": F.lit(False), "tile": F.xxhash64("family", "i", "j")})
+    return links.union(tree_links(fetch(dealt), percent))
 
 
 def join_similar(documents: DataFrame, percent: int = PERCENT, limit: int = FAMILY_SHINGLES) -> DataFrame:
@@ -350,10 +392,16 @@ def join_similar(documents: DataFrame, percent: int = PERCENT, limit: int = FAMI
     sets = cut_lineage(describe_sets(documents))
     known = sets.where("n_shingles > 0 and doc_id is not null")
     classes = cut_lineage(known.groupBy("node").agg(F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n"),
+                                                    F.first("signature").alias("signature"),
                                                     F.min(F.struct("doc_id", "text_key")).alias("sample")))
     common = cut_lineage(shared_rare_shingles(documents.where("doc_id is not null"), frequency_ranks(documents), percent))
-    members = cut_lineage(families(common).join(classes.select("node", "n", "sample.*"), "node"))
-    texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    members = cut_lineage(families(common, classes.select("node", "n")))
+    possible = connected(link_families(members, classes.select("node", "signature"), percent, 4 * limit))
+    members = cut_lineage(possible.join(classes.select("node", "n"), "node")
+                          .select(F.col("component").alias("family"), "node", "n", (F.col("component") == F.col("node")).alias("first")))
+    samples = classes.join(members.select("node"), "node").select("node", "signature", "sample.*")
+    texts = cut_lineage(documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").join(samples, ["doc_id", "text_key"])
+                        .select("node", "signature", "text").dropDuplicates(["node"]))
     links = link_families(members, texts, percent, limit)
     # An id on rows with different texts links them.
     several = known.groupBy("doc_id").agg(F.min("node").alias("b"), F.max("node").alias("high")).where("b <> high")
@@ -362,7 +410,7 @@ def join_similar(documents: DataFrame, percent: int = PERCENT, limit: int = FAMI
     named = classes.join(cut_lineage(connected(links)), "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
     named = cut_lineage(named.join(least, "component").select("node", "component_id"))
-    return (sets.join(named, "node", "left")
+    return (sets.drop("signature").join(named, "node", "left")
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.when(F.col("n_shingles") > 0, F.col("component_id"))
                                                .otherwise(F.col("doc_id"))))
             .select("doc_id", "n_shingles", "component_id"))
