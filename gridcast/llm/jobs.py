@@ -15,7 +15,7 @@ from gridcast.llm.licenses import scan_licenses
 from gridcast.llm.neardup import near_duplicates
 from gridcast.llm.packing import pack_texts
 from gridcast.llm.quality import fit_quality, judge_quality
-from gridcast.llm.repeats import cut_repeats
+from gridcast.llm.repeats import count_repeated_words, cut_repeats, text_key
 from gridcast.llm.setjoin import join_similar
 from gridcast.llm.spelling import count_words, group_spellings, letter_runs, slip
 from gridcast.llm.urls import SiteRule, judge_urls
@@ -31,6 +31,9 @@ SITE_RULES = (
     SiteRule("net/fr/", "block"),
 )
 
+#: Passages of so many words count as repeated, however short they are.
+PASSAGE_WORDS = 51
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -88,9 +91,15 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Cut every string of 400 bytes that occurs more than once out of the documents."""
-    return (cut_repeats(table(spark, folder, "documents"))
-            .select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256")))
+    """Cut every string of 400 bytes that occurs more than once out of the documents.
+
+    ``n_repeated_words`` also counts words in repeated runs of ``PASSAGE_WORDS`` words that are too short in bytes to be cut.
+    """
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    cut = (cut_repeats(documents.withColumn("text_key", text_key()))
+           .select("row.*", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256")))
+    return (cut.join(count_repeated_words(documents, PASSAGE_WORDS), "text_key", "left").drop("text_key")
+            .withColumn("n_repeated_words", F.coalesce("n_repeated_words", F.lit(0).cast("long"))))
 
 
 def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,9 +30,9 @@ from gridcast.session import cut_lineage
 
 LENGTH = 400
 GRAM = 100
-STEP = 1 << 21
+STEP = 1 << 19
 PLACE = np.uint64((1 << 24) - 1)
-SORTED_BYTES = 1 << 20
+SORTED_BYTES = 1 << 19
 MAX_STRETCHES = 4096
 #: Characters of a word's code, and words that anchor a run.
 CODE = 5
@@ -63,14 +63,14 @@ def stretches(data: np.ndarray, starts: np.ndarray, length: int = LENGTH, gram:
         yield first + low, last - first + 1, grams[anchor[first]], content
 
 
-def _text_key() -> Column:
+def text_key() -> Column:
     """The same for exact copies of a row, which are repeated in the same places."""
     return F.xxhash64("doc_id", "text").alias("text_key")
 
 
 def find_repeats(documents: DataFrame, length: int = LENGTH, gram: int = GRAM, max_stretches: int = MAX_STRETCHES) -> DataFrame:
     """text_key and spans (start and end in bytes, sorted, maybe overlapping) of each text with repeated strings."""
-    return _find(documents.select(_text_key(), "text"), length, gram, max_stretches)
+    return _find(documents.select(text_key(), "text"), length, gram, max_stretches)
 
 
 def word_codes(column: pa.Array) -> pa.Array:
@@ -96,12 +96,24 @@ def find_repeated_runs(documents: DataFrame, n_words: int) -> DataFrame:
         for block in blocks(batches):
             yield pa.record_batch([block.column(0), word_codes(block.column(1))], ["text_key", "text"])
 
-    coded = documents.select(_text_key(), "text").mapInArrow(code, "text_key long, text string")
+    coded = documents.select(text_key(), "text").mapInArrow(code, "text_key long, text string")
     return (_find(coded, n_words * CODE, min(GRAM_WORDS, n_words) * CODE, MAX_STRETCHES)
             .select("text_key", F.transform("spans", lambda s: F.struct(
                 F.ceil(s["start"] / CODE).alias("start"), F.floor(s["end"] / CODE).alias("end"))).alias("runs")))
 
 
+def count_repeated_words(documents: DataFrame, n_words: int) -> DataFrame:
+    """text_key and n_repeated_words: how many words lie in runs of ``n_words`` words that occur more than once, for texts with any."""
+    nothing = F.struct(F.lit(0).cast("long").alias("at"), F.lit(0).cast("long").alias("n"))
+
+    def add(so_far: Column, run: Column) -> Column:
+        at = F.greatest(so_far["at"], run["end"])
+        return F.struct(at.alias("at"), (so_far["n"] + at - F.greatest(so_far["at"], run["start"])).alias("n"))
+
+    runs = find_repeated_runs(documents, n_words)
+    return runs.select("text_key", F.aggregate("runs", nothing, add)["n"].alias("n_repeated_words"))
+
+
 def _find(texts: DataFrame, length: int, gram: int, max_stretches: int) -> DataFrame:
     """The spans of repeated strings in ``texts`` (text_key, text)."""
     def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,7 +219,7 @@ def cut_repeats(documents: DataFrame, text_type: str = "binary", length: int = L
         found = found.withColumn("runs", F.lit(None).cast("array<struct<start: long, end: long>>"))
     found = cut_lineage(found)
     others = [c for c in documents.columns if c != "text"]
-    joined = (documents.select(F.struct(*others).alias("row"), "text", _text_key()).join(found, "text_key", "left")
+    joined = (documents.select(F.struct(*others).alias("row"), "text", text_key()).join(found, "text_key", "left")
               .select("row", "text", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"),
                       F.col("runs.start").alias("first_words"), F.col("runs.end").alias("next_words")))
 

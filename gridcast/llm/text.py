@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+#: Text that a task expands into arrays at once; these take some 100 times as much memory.
+BLOCK_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15 | 1
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
