@@ -123,3 +123,45 @@ def measured_power_curve(spark: SparkSession, root: str, bin_ms: float = 0.5) ->
             .groupBy("plant_id", (F.floor(F.col("hub_speed_ms") / bin_ms) * bin_ms).alias("bin_ms"))
             .agg(F.count("*").alias("n"), F.avg("hub_speed_ms").alias("mean_speed_ms"), F.avg("_share").alias("mean_share"),
                  F.median("_share").alias("median_share"), F.avg("fraction").alias("expected_share")))
+
+
+# ----------------------------------------------------------------------------- wind resource
+
+GAS_CONSTANT = 287.05
+
+
+def fit_weibull(speeds: DataFrame, keys: list[str], rounds: int = 60) -> DataFrame:
+    """``keys``, weibull_k and weibull_c: the likeliest shape and scale of each group of positive speeds ``v``.
+
+    The shape is found by Newton's method.  Each round needs three sums per group, so no group is ever in one place.
+    Speeds count as shares of the greatest, which keeps their powers small.  Groups of equal speeds have no fit.
+    """
+    top = speeds.groupBy(*keys).agg(F.max("v").alias("top"), F.min("v").alias("_least"), F.stddev_pop(F.log("v")).alias("_spread"),
+                                    F.avg(F.log("v")).alias("_mean")).where("top > _least")
+    logs = cut_lineage(speeds.join(top.select(*keys, "top"), keys).select(*keys, F.log(F.col("v") / F.col("top")).alias("_log")))
+    fit = cut_lineage(top.select(*keys, "top", (F.col("_mean") - F.log("top")).alias("_mean"), (F.lit(1.28) / F.col("_spread")).alias("k")))
+    for _ in range(rounds):
+        power = F.exp(F.col("k") * F.col("_log"))
+        sums = logs.join(fit, keys).groupBy(*keys, "top", "_mean", "k").agg(
+            F.avg(power).alias("_s0"), F.avg(power * F.col("_log")).alias("_s1"), F.avg(power * F.col("_log") * F.col("_log")).alias("_s2"))
+        tilt = F.col("_s1") / F.col("_s0")
+        slope = F.col("_s2") / F.col("_s0") - tilt * tilt + 1 / (F.col("k") * F.col("k"))
+        step = F.greatest(F.col("k") / 2, F.least(F.col("k") * 2, F.col("k") - (tilt - 1 / F.col("k") - F.col("_mean")) / slope))
+        scale = F.col("top") * F.pow("_s0", 1 / F.col("k"))
+        fit = cut_lineage(sums.select(*keys, "top", "_mean", step.alias("k"), scale.alias("c"), (F.abs(step / F.col("k") - 1)).alias("_moved")))
+        if (fit.agg(F.max("_moved")).first()[0] or 0.0) < 1e-9:
+            break
+        fit = fit.drop("c", "_moved")
+    return fit.select(*keys, F.col("k").alias("weibull_k"), F.col("c").alias("weibull_c"))
+
+
+def wind_resource_assessment(spark: SparkSession, root: str) -> DataFrame:
+    """Per wind plant and month: speed at the hub, air density, power density of the wind and its Weibull parameters."""
+    weather = load_nwp(spark, root).select("plant_id", "timestamp", "pressure_hpa", "temperature_c")
+    rows = cut_lineage(WX.expected_wind_power(spark, root).where("hub_speed_ms >= 0").join(weather, ["plant_id", "timestamp"])
+                       .select("plant_id", F.trunc(F.to_date("timestamp"), "month").alias("month"), F.col("hub_speed_ms").alias("v"),
+                               (100 * F.col("pressure_hpa") / (GAS_CONSTANT * (F.col("temperature_c") + 273.15))).alias("density")))
+    keys = ["plant_id", "month"]
+    monthly = rows.groupBy(*keys).agg(F.count("*").alias("n"), F.avg("v").alias("mean_speed_ms"), F.avg("density").alias("air_density"),
+                                      F.avg(0.5 * F.col("density") * F.pow("v", 3)).alias("power_density_wm2"))
+    return monthly.join(fit_weibull(rows.where("v > 0"), keys), keys, "left")
