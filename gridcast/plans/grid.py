@@ -233,7 +233,7 @@ def grid_assets(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     first_word = F.split(F.trim("escom"), r"\s+")[0]
     solar_status = _band(F.col("solar_mw"), 50.0)
     if not daytime:
-        solar_status = F.when(solar_status == "red", "green").otherwise(solar_status)
+        solar_status = F.when(F.col("solar_mw") == 0, "green").otherwise(solar_status)
     zone_rows = zones.select(F.inline(F.array(
         F.struct(F.concat(F.lit("ZONE_S_"), first_word).alias("asset_id"), F.lit("zone_solar").alias("kind"),
                  F.col("solar_mw").alias("mw"), F.lit(None).cast("double").alias("capacity_mw"),

@@ -49,9 +49,12 @@ def _one(df: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------------------- folds and baselines
 
 def model_rows(spark: SparkSession, root: str) -> DataFrame:
+    return usable_rows(TEL.features(spark, root))
+
+
+def usable_rows(features: DataFrame) -> DataFrame:
     """Feature rows usable for training: not outage or anomaly, with a load factor."""
-    f = TEL.features(spark, root).where(F.col("in_training") & F.col("plf").isNotNull())
-    return cut_lineage(f)
+    return cut_lineage(features.where(F.col("in_training") & F.col("plf").isNotNull()))
 
 
 def fold_table(rows: DataFrame, n: int = N_FOLDS, months: int = VAL_MONTHS, days: int | None = None) -> DataFrame:
@@ -59,7 +62,8 @@ def fold_table(rows: DataFrame, n: int = N_FOLDS, months: int = VAL_MONTHS, days
 
     With M the last time and v the window (``months`` calendar months, or
     ``days`` days when given), fold i validates [M − (n − i + 1)v, M − (n − i − 1)v).
-    Subtracting months keeps the clock time and clamps to the month's end.
+    Subtracting months keeps the clock time and clamps to the month's end.  A
+    history is short when it reaches over fewer than n + v calendar months, or days; it has one fold, [M − 2v, M).
     """
     def back(k: Column) -> Column:
         if days is None:
@@ -67,10 +71,12 @@ def fold_table(rows: DataFrame, n: int = N_FOLDS, months: int = VAL_MONTHS, days
         return F.make_dt_interval((k * days).cast("int"), F.lit(0), F.lit(0), F.lit(0))
 
     span = rows.agg(F.max("timestamp").alias("_max_ts"), F.min("timestamp").alias("_min_ts"))
-    short = (F.col("_min_ts") + back(F.lit(n + 1) if days else F.lit(n + months))) > F.col("_max_ts")
+    first, last = F.col("_min_ts"), F.col("_max_ts")
+    reach = 12 * (F.year(last) - F.year(first)) + F.month(last) - F.month(first)
+    short = first + F.make_dt_interval(F.lit(n + days)) > last if days else reach < n + months
     folds = span.withColumn("fold", F.explode(F.when(short, F.array(F.lit(0)))
                                               .otherwise(F.sequence(F.lit(0), F.lit(n - 1)))))
-    start_k = F.when(short, F.lit(1)).otherwise(F.lit(n) - F.col("fold") + 1) * (1 if days else months)
+    start_k = F.when(short, F.lit(2)).otherwise(F.lit(n) - F.col("fold") + 1) * (1 if days else months)
     end_k = F.when(short, F.lit(0)).otherwise(F.lit(n) - F.col("fold") - 1) * (1 if days else months)
     return folds.select("fold", (F.col("_max_ts") - back(start_k)).alias("val_start"),
                         (F.col("_max_ts") - back(end_k)).alias("val_end"))

@@ -35,9 +35,13 @@ WEATHER_COLUMNS = ["ghi_wm2", "cloud_cover_pct", "temperature_c", "wind_speed_ms
 
 # ----------------------------------------------------------------------------- payloads
 
+def parse_payloads(raw: DataFrame) -> DataFrame:
+    """Each distinct payload with its parsed body ``_j``."""
+    return raw.dropDuplicates(["plant_id", "fetched_at", "payload"]).withColumn("_j", F.from_json("payload", PAYLOAD_SCHEMA))
+
+
 def parsed_payloads(spark: SparkSession, root: str) -> DataFrame:
-    raw = read_table(spark, root, "weather_payloads").dropDuplicates(["plant_id", "fetched_at", "payload"])
-    return raw.withColumn("_j", F.from_json("payload", PAYLOAD_SCHEMA))
+    return parse_payloads(read_table(spark, root, "weather_payloads"))
 
 
 def _usable(j: Column) -> Column:
@@ -45,8 +49,11 @@ def _usable(j: Column) -> Column:
 
 
 def payload_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Payloads kept aside: cut off or not JSON, error bodies, or no hourly times."""
-    p = parsed_payloads(spark, root)
+    return rejected_payloads(parsed_payloads(spark, root))
+
+
+def rejected_payloads(p: DataFrame) -> DataFrame:
+    """Parsed payloads to keep aside: cut off or not JSON, error bodies, or no hourly times."""
     reason = (F.when(F.col("_j").isNull() | F.col("_j.hourly").isNull() & F.col("_j.error").isNull(), "unparsed")
               .when(F.coalesce(F.col("_j.error"), F.lit(False)), "error_body")
               .otherwise("no_hourly_time"))

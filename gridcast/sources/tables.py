@@ -28,6 +28,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def input_version(spark: SparkSession, root: str, names: list[str]) -> str:
     """A tag of the tables' files (path, size and time) that changes when a file is added or replaced."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
