@@ -2,7 +2,7 @@
 
 ``irradiance_archive_load`` builds the site time series; every other job adds
 columns to it.  Ordered per-site steps (lags, sunrise counters, runs) use the
-balanced series index; recurrences use the grouped scans in
+balanced series index; values that build on the one before use
 :mod:`gridcast.operators.recurrence`.
 """
 
