@@ -1,13 +1,16 @@
-"""Blended day-ahead forecasts and the monthly wind resource against plain Python versions."""
+"""Day-ahead forecasts and the monthly wind resource against plain Python versions."""
 
 from __future__ import annotations
 
 import shutil
+from functools import partial
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from gridcast.models import quantile as QM
 from gridcast.plans import dayahead, events, telemetry
 from gridcast.plans import weather as WX
 from gridcast.sources.telemetry import load_nwp, load_scada
@@ -41,18 +44,48 @@ def test_blend_equals_plain_version(spark, small):
     assert found.weight.between(0.01, 0.99).any()
 
 
-def test_later_telemetry_changes_no_earlier_forecast(spark, small, tmp_path):
-    """Made up for the test: all output from one date on is replaced."""
+@pytest.fixture(scope="module")
+def rewritten(spark, small, tmp_path_factory):
+    """Made up for the test: from one date on, output is replaced, plants are down and every third row is missing."""
+    folder = tmp_path_factory.mktemp("rewritten")
     for name in ("nwp", "plant_registry"):
-        shutil.copyfile(f"{small}/{name}.parquet", tmp_path / f"{name}.parquet")
-    day = "2025-09-28"
-    later = F.col("timestamp") >= day
-    scada = spark.read.parquet(f"{small}/scada.parquet").coalesce(1)
+        shutil.copyfile(f"{small}/{name}.parquet", folder / f"{name}.parquet")
+    later = F.col("timestamp") >= "2025-09-30"
+    scada = spark.read.parquet(f"{small}/scada.parquet").coalesce(1).where(~later | (F.minute("timestamp") != 15))
     (scada.withColumn("generation_mw", F.when(later, F.lit(0.1)).otherwise(F.col("generation_mw")))
-     .withColumn("availability_flag", F.when(later, F.lit(0)).otherwise(F.col("availability_flag"))).write.parquet(str(tmp_path / "scada.parquet")))
-    until = F.col("timestamp") < "2025-09-29"
-    before = dayahead.blended_day_ahead_forecast(spark, small).where(until).toPandas()
-    assert_same_rows(dayahead.blended_day_ahead_forecast(spark, str(tmp_path)).where(until).toPandas(), before)
+     .withColumn("availability_flag", F.when(later, F.lit(0)).otherwise(F.col("availability_flag"))).write.parquet(str(folder / "scada.parquet")))
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", [dayahead.blended_day_ahead_forecast, partial(dayahead.day_ahead_quantile_forecast, period="week")])
+def test_later_telemetry_changes_no_earlier_forecast(spark, small, rewritten, job):
+    until = F.col("timestamp") < "2025-09-30"
+    before = job(spark, small).where(until).toPandas()
+    assert len(before)
+    assert_same_rows(job(spark, rewritten).where(until).toPandas(), before)
+
+
+def test_day_ahead_quantiles_beat_yesterday_and_cover_most_output(spark, medium, tmp_path):
+    saved = str(tmp_path / "models")
+    found = dayahead.day_ahead_quantile_forecast(spark, medium, "week", saved).toPandas()
+    plants = WX.load_plants(spark, medium).select("plant_id", "type", "capacity_mw").toPandas()
+    rows = dayahead.measured_grid(spark, medium).select("plant_id", "timestamp", "is_daytime").toPandas()
+    # The week of 8 September is the first; all later rows have a forecast.
+    assert len(found) == (rows.timestamp >= "2025-09-15").sum() == len(found.drop_duplicates(["plant_id", "timestamp"]))
+    found = found.merge(plants, on="plant_id").merge(rows, on=["plant_id", "timestamp"])
+    assert ((0 <= found.p10_mw) & (found.p10_mw <= found.p50_mw) & (found.p50_mw <= found.p90_mw) & (found.p90_mw <= found.capacity_mw)).all()
+    assert (found.p90_mw[(found.type == "solar") & ~found.is_daytime] == 0).all()
+
+    output = load_scada(spark, medium).select("plant_id", "timestamp", "generation_mw").toPandas().dropna()
+    yesterday = output.assign(timestamp=output.timestamp + pd.Timedelta(days=1)).rename(columns={"generation_mw": "yesterday"})
+    found = found.merge(output, on=["plant_id", "timestamp"])
+    for kind, own in found.groupby("type"):
+        known = own.merge(yesterday, on=["plant_id", "timestamp"])
+        assert (known.p50_mw - known.generation_mw).abs().mean() < (known.yesterday - known.generation_mw).abs().mean()
+        lit = own if kind == "wind" else own[own.is_daytime]
+        assert 0.6 <= lit.generation_mw.between(lit.p10_mw, lit.p90_mw).mean() <= 0.95
+    models = QM.load(spark, saved)
+    assert {name: m.features for name, m in models.items()} == {f"{t}-{q}": dayahead.INPUTS[t] for t in dayahead.INPUTS for q in QM.QUANTILES}
 
 
 def test_wind_resource_equals_plain_version(spark, small):
