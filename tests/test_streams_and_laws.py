@@ -175,6 +175,10 @@ def test_payload_stream_builds_the_same_weather_history(spark, medium):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     cycles = []
     weather_stream.run_refresh_stream(spark, src, work, on_cycle=lambda hist, bid: cycles.append(bid))
-    got = spark.read.parquet(f"{work}/weather_history").toPandas()
-    assert_same_rows(got, weather.weather_history_upsert(spark, medium).toPandas())
+    expected = weather.weather_history_upsert(spark, medium).toPandas()
+    assert_same_rows(weather_stream.read_weather_history(spark, f"{work}/weather_history").toPandas(), expected)
     assert cycles == [0, 1, 2]
+    # A batch that comes again changes nothing.
+    first = spark.read.parquet(f"{src}/{sorted(os.listdir(src))[0]}")
+    weather_stream.store_payload_batch(first, 0, f"{work}/weather_history")
+    assert_same_rows(weather_stream.read_weather_history(spark, f"{work}/weather_history").toPandas(), expected)
