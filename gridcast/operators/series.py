@@ -180,3 +180,9 @@ def epoch_seconds(ts: Column) -> Column:
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.timestamp_diff("MICROSECOND", epoch, ts.cast("timestamp_ntz")) / F.lit(1_000_000.0)
+
+
+def quarter_hour(ts: Column) -> Column:
+    """Start of the quarter hour that holds a wall-clock timestamp."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(F.lit(0), F.lit(0), (F.floor(epoch_seconds(ts) / 900) * 15).cast("int"), F.lit(0))

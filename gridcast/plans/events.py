@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions import solar as SF
+from gridcast.operators import orders as O
 from gridcast.operators import quality as Q
 from gridcast.operators import resample as R
 from gridcast.operators import series as S
@@ -56,6 +57,32 @@ def expected_power_slots(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("plant_id", "timestamp", power.alias("power_mw"))
 
 
+def energy_loss_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per plant and date, the energy that the weather allowed, what was produced, and what took the rest.
+
+    Quarter hours count where forecast weather and measured output are known.  An outage takes all that was not produced;
+    otherwise orders take what lies above their cap, and other causes the rest, which is below zero if
+    a plant gave more than expected.
+    """
+    limits = WX.load_plants(spark, root).select("plant_id", (1.05 * F.col("capacity_mw")).alias("_limit"))
+    sound = F.when(F.col("generation_mw").between(0, F.col("_limit")), F.col("generation_mw"))
+    slots = (load_scada(spark, root).join(limits, "plant_id").groupBy("plant_id", S.quarter_hour(F.col("timestamp")).alias("timestamp"))
+             .agg(F.avg(sound).alias("_measured"), F.coalesce(F.max(F.col("availability_flag") == 0), F.lit(False)).alias("_down"))
+             .withColumn("_measured", F.when(F.col("_down"), F.coalesce("_measured", F.lit(0.0))).otherwise(F.col("_measured"))))
+    allowed = WX.curtailed(expected_power_slots(spark, root).where("power_mw is not null"), WX.valid_orders(spark, root))
+    rows = allowed.join(slots.where("_measured is not null"), ["plant_id", "timestamp"])
+    expected, measured, capped, down = (F.col(c) for c in ("power_mw", "_measured", "curtailed_mw", "_down"))
+
+    def energy(power: Column) -> Column:
+        return F.sum(power) * 0.25
+
+    return rows.groupBy("plant_id", F.to_date("timestamp").alias("date")).agg(
+        F.count("*").alias("slots"), energy(expected).alias("expected_mwh"), energy(measured).alias("measured_mwh"),
+        energy(F.when(down, expected - measured).otherwise(0.0)).alias("outage_mwh"),
+        energy(F.when(down, 0.0).otherwise(expected - capped)).alias("curtailment_mwh"),
+        energy(F.when(down, 0.0).otherwise(capped - measured)).alias("other_mwh"))
+
+
 def outage_event_log(spark: SparkSession, root: str) -> DataFrame:
     """Each outage with its start, end, duration and the energy that the weather would have given.
 
@@ -118,8 +145,7 @@ def measured_power_curve(spark: SparkSession, root: str, bin_ms: float = 0.5) ->
                                      "and installed_capacity_mw > 0 and not is_outage and not is_anomaly")
                           .select("plant_id", "timestamp", "hub_speed_ms", "fraction",
                                   (F.col("generation_mw") / F.col("installed_capacity_mw")).alias("_share")))
-    curtailed = WX.order_hits(counted, WX.valid_orders(spark, root)).select("plant_id", "timestamp").distinct()
-    return (counted.join(curtailed, ["plant_id", "timestamp"], "left_anti")
+    return (O.with_least_cap(counted, WX.valid_orders(spark, root)).where("cap_mw_applied is null")
             .groupBy("plant_id", (F.floor(F.col("hub_speed_ms") / bin_ms) * bin_ms).alias("bin_ms"))
             .agg(F.count("*").alias("n"), F.avg("hub_speed_ms").alias("mean_speed_ms"), F.avg("_share").alias("mean_share"),
                  F.median("_share").alias("median_share"), F.avg("fraction").alias("expected_share")))

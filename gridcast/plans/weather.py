@@ -11,7 +11,9 @@ from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StringType, St
 from gridcast.functions import solar as SF
 from gridcast.functions import text as TX
 from gridcast.functions import wind as WF
+from gridcast.operators import orders as O
 from gridcast.operators import resample as R
+from gridcast.session import cut_lineage
 from gridcast.sources.registry import load_plants
 from gridcast.sources.tables import latest_per_key, read_table
 from gridcast.sources.telemetry import load_nwp
@@ -216,35 +218,14 @@ def power_rows(spark: SparkSession, root: str) -> DataFrame:
     return wind.unionByName(ghi_baseline_power(spark, root))
 
 
-def order_hits(power: DataFrame, orders: DataFrame) -> DataFrame:
-    """(power row, order) pairs with the order in force at the row's time.
-
-    An interval join written as an equi-join on (plant, day) plus the range
-    predicate: each order is expanded to the days it covers (at most to
-    the last day with power rows), so the join shuffles on plant and day and a
-    plant with a long series never meets all its orders in one task.
-    """
-    last_day = power.agg(F.to_date(F.max("timestamp")).alias("_last"))
-    end_day = F.least(F.to_date(F.col("ends_at") - F.expr("INTERVAL 1 MICROSECOND")), F.col("_last"))
-    # ``last_day`` is a one-row aggregate; attach it with a constant-key join.
-    o = orders.withColumn("_one", F.lit(1)).join(last_day.withColumn("_one", F.lit(1)), "_one").drop("_one")
-    o = o.withColumn("_day", F.explode(F.sequence(F.to_date("starts_at"), F.greatest(end_day, F.to_date("starts_at")))))
-    p = power.withColumn("_day", F.to_date("timestamp")).alias("p")
-    o = o.alias("o")
-    cond = ((F.col("p.plant_id") == F.col("o.plant_id")) & (F.col("p._day") == F.col("o._day"))
-            & (F.col("p.timestamp") >= F.col("o.starts_at"))
-            & (F.col("o.ends_at").isNull() | (F.col("p.timestamp") < F.col("o.ends_at"))))
-    return p.join(o, cond).select("p.plant_id", "p.timestamp", "o.order_id", "o.cap_mw")
-
-
 def curtailed(power: DataFrame, orders: DataFrame) -> DataFrame:
-    hits = order_hits(power, orders).groupBy("plant_id", "timestamp").agg(F.min("cap_mw").alias("cap_mw_applied"))
-    j = power.join(hits, ["plant_id", "timestamp"], "left")
+    """Power under the least cap in force; NULL power stays NULL."""
     capped = F.greatest(F.lit(0.0), F.least(F.col("power_mw"), F.col("cap_mw_applied")))
     out = F.when(F.col("power_mw").isNull(), F.lit(None).cast("double")) \
         .when(F.col("cap_mw_applied").isNull(), F.col("power_mw")).otherwise(capped)
-    return j.select("plant_id", "timestamp", "power_mw", "cap_mw_applied", out.alias("curtailed_mw"),
-                    F.col("cap_mw_applied").isNotNull().alias("is_curtailed"))
+    return O.with_least_cap(power, orders).select(
+        "plant_id", "timestamp", "power_mw", "cap_mw_applied", out.alias("curtailed_mw"),
+        F.col("cap_mw_applied").isNotNull().alias("is_curtailed"))
 
 
 def curtailment_apply(spark: SparkSession, root: str) -> DataFrame:
@@ -254,15 +235,10 @@ def curtailment_apply(spark: SparkSession, root: str) -> DataFrame:
 def curtailment_energy_loss(spark: SparkSession, root: str) -> DataFrame:
     """Energy each valid order removed (MWh): rows where its cap is the binding one count."""
     orders = valid_orders(spark, root)
-    applied = curtailed(power_rows(spark, root), orders)
-    step = R.sampling_step(load_nwp(spark, root)).withColumn("_h", F.col("step_minutes") / 60.0)
-    a = applied.join(step.select("plant_id", "_h"), "plant_id", "left")
-    hits = order_hits(a.select("plant_id", "timestamp", "power_mw"), orders)
-    j = hits.join(a.select("plant_id", "timestamp", "cap_mw_applied", "curtailed_mw", "power_mw", "_h"),
-                  ["plant_id", "timestamp"])
-    lost = F.when((F.col("cap_mw") == F.col("cap_mw_applied")) & F.col("power_mw").isNotNull(),
-                  (F.col("power_mw") - F.col("curtailed_mw")) * F.col("_h")).otherwise(0.0)
-    per = j.groupBy("order_id").agg(F.count(F.lit(1)).alias("covered_rows"), F.sum(lost).alias("lost_mwh"))
-    return orders.select("order_id", "plant_id").join(per, "order_id", "left").select(
+    steps = R.sampling_step(load_nwp(spark, root))
+    lost = (F.col("power_mw") - F.col("curtailed_mw")) * F.col("step_minutes") / 60.0
+    rows = cut_lineage(curtailed(power_rows(spark, root), orders).where("is_curtailed").join(steps, "plant_id", "left")
+                       .select("plant_id", "timestamp", "cap_mw_applied", lost.alias("lost")))
+    return orders.select("order_id", "plant_id").join(O.order_totals(rows, orders), "order_id", "left").select(
         "order_id", "plant_id", F.coalesce("covered_rows", F.lit(0)).cast("long").alias("covered_rows"),
         F.coalesce("lost_mwh", F.lit(0.0)).alias("lost_mwh"))
