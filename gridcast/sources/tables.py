@@ -33,6 +33,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries in a folder."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return [s.getPath().getName() for s in place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(place)]
+
+
 def input_version(spark: SparkSession, root: str, names: list[str]) -> str:
     """A tag of the tables' files (path, size and time) that changes when a file is added or replaced."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")

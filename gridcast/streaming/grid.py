@@ -2,9 +2,12 @@
 
 Every micro-batch writes its state, zone and station readings and its log rows
 into folders named after the batch id.  A replay overwrites only its own batch, so
-it adds nothing twice and a crash loses nothing.  The latest revision per site time
-is an aggregate over the state readings; the stream itself keeps no state, however
+it adds nothing twice and a crash loses nothing.  The stream itself keeps no state, however
 late a page comes.
+
+The latest revisions are kept in blocks of 2, 4, 8 and more batches.  Each batch that completes a block
+merges its two halves, so a row is rewritten once per doubling, and a reader needs only a few blocks instead
+of all readings ever stored.  Where a block is missing after a crash, its halves serve.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gridcast.plans import grid as G
 from gridcast.session import checkpoint_dir, cut_lineage
-from gridcast.sources.tables import input_version, stream_path
+from gridcast.sources.tables import folder_names, input_version, path_exists, stream_path
 
 LATEST_COLUMNS = ["sldc_ts", "page_id", "scraped_at", "frequency", "state_demand_mw", "total_generation_mw",
                   "wind_mw", "solar_mw"]
@@ -38,11 +41,41 @@ def process_batch(pages: DataFrame, batch_id: int, work: str) -> None:
     log = G.scrape_log(pages, state, zones, stations)
     for name, df in (("state", state), ("zones", zones), ("stations", stations), ("log", log)):
         df.write.mode("overwrite").parquet(f"{work}/{name}/batch={batch_id}")
+    merge_blocks(pages.sparkSession, work, batch_id)
+
+
+def _block_paths(spark: SparkSession, work: str, level: int, block: int) -> list[str]:
+    """The fewest complete tables that hold the batches of a block of 2 ** level batches."""
+    path = f"{work}/latest/level={level}/block={block}" if level else f"{work}/state/batch={block}"
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return [path]
+    return [p for half in (2 * block, 2 * block + 1) for p in _block_paths(spark, work, level - 1, half)] if level else []
+
+
+def merge_blocks(spark: SparkSession, work: str, batch_id: int) -> None:
+    """Write the latest revisions of every block that ends with ``batch_id``, from its halves."""
+    level = 1
+    while (batch_id + 1) % 2 ** level == 0:
+        block = batch_id >> level
+        halves = [p for half in (2 * block, 2 * block + 1) for p in _block_paths(spark, work, level - 1, half)]
+        G.latest_per_site_time(spark.read.parquet(*halves)).write.mode("overwrite").parquet(f"{work}/latest/level={level}/block={block}")
+        level += 1
+
+
+def latest_paths(spark: SparkSession, work: str) -> list[str]:
+    """The tables that together hold the latest revisions of all batches."""
+    n_batches = 1 + max(int(name.removeprefix("batch=")) for name in folder_names(spark, f"{work}/state") if name.startswith("batch="))
+    paths, done = [], 0
+    for level in reversed(range(n_batches.bit_length())):
+        if n_batches >> level & 1:
+            paths += _block_paths(spark, work, level, done >> level)
+            done += 1 << level
+    return paths
 
 
 def latest_revisions(spark: SparkSession, work: str) -> DataFrame:
     """The newest page's reading for each site time, over all batches so far."""
-    return G.latest_per_site_time(spark.read.parquet(f"{work}/state"))
+    return G.latest_per_site_time(spark.read.parquet(*latest_paths(spark, work)))
 
 
 def run_grid_stream(spark: SparkSession, source_folder: str, work: str,
