@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gridcast.functions import text as TX
@@ -16,6 +17,7 @@ from gridcast.operators import schedule as SC
 from gridcast.operators import series as S
 from gridcast.plans import irradiance as IRR
 from gridcast.plans import models as MD
+from gridcast.plans import telemetry as TEL
 from gridcast.plans.store import pinball
 from tests.compare import assert_same_rows
 
@@ -207,3 +209,22 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, small):
         spark.conf.set("spark.sql.session.timeZone", before)
     for a, b in zip(shifted, base):
         assert_same_rows(a, b)
+
+
+def test_gaps_are_filled_across_stretches_of_time(spark):
+    days = ["2024-01-01", "2024-05-01", "2024-09-01", "2024-09-02", "2025-02-01", "2025-07-01"]
+    values = [None, 2.0, None, None, 8.0, None]
+    rows = [("p", dt.datetime.fromisoformat(d), v) for d, v in zip(days, values)]
+    df = spark.createDataFrame(rows, "plant_id string, timestamp timestamp_ntz, v double")
+    found = {r.timestamp: r for r in S.index_gaps(df, ["v"]).collect()}
+    got = [found[t] for _, t, _ in rows]
+    assert [r._idx for r in got] == list(range(6))
+    assert [r._prev_v and tuple(r._prev_v) for r in got if r.v is None] == [None, (1, 2.0), (1, 2.0), (4, 8.0)]
+    assert [r._next_v and tuple(r._next_v) for r in got if r.v is None] == [(1, 2.0), (4, 8.0), (4, 8.0), None]
+
+
+def test_merged_rows_are_not_shuffled_again_to_be_put_in_order(spark, small):
+    rows = TEL.merged(spark, small)
+    ordered = rows.withColumn("n", F.row_number().over(Window.partitionBy("plant_id", S.STRETCH).orderBy("timestamp")))
+    before, after = (df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(") for df in (rows, ordered))
+    assert after == before
