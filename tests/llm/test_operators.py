@@ -299,6 +299,17 @@ def test_short_trusted_texts_do_not_lower_the_threshold(spark):
     assert {r.doc_id for r in keep_good(docs, fit_quality(docs, labels, prior=100)).collect()} == set(range(200))
 
 
+def test_every_trusted_text_counts(spark):
+    # Made up for the test: over 20000 short trusted texts, each with a word of its own.
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "concat('word', id) AS text").coalesce(4)
+    labels = docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic")
+    buckets = 1 << 20
+    ratio = fit_quality(docs, labels, buckets=buckets, prior=1).log_ratio
+    counted = docs.where("pmod(xxhash64(doc_id, 'held'), 5) > 0").count()
+    # A counted text raises its word's bucket above the prior; few words share one.
+    assert (ratio > 0).sum() > 0.95 * counted
+
+
 def test_packing_is_a_round_trip(documents, empty):
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
