@@ -22,7 +22,10 @@ def split_file(src: str, name: str, parts: int) -> str:
     t = pq.read_table(src)
     step = -(-t.num_rows // parts)
     for i in range(parts):
-        pq.write_table(t.slice(i * step, step), os.path.join(folder, f"{name}-{i:03d}.parquet"))
+        path = os.path.join(folder, f"{name}-{i:03d}.parquet")
+        pq.write_table(t.slice(i * step, step), path)
+        # Streams take the oldest file first, and files written at once may share a time.
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     return folder
 
 
