@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gridcast.llm import components, setjoin
 from gridcast.llm.centroids import cluster_vectors, hilbert_index
 from gridcast.llm.jobs import similar_text_groups, spelling_variants, vector_clusters
 from gridcast.llm.setjoin import join_similar
@@ -172,3 +173,16 @@ def test_hilbert_curve_visits_neighbours():
 def test_jobs_run_on_odd_tables(spark, odd):
     for job in (similar_text_groups, spelling_variants, vector_clusters):
         assert job(spark, odd).count() > 0
+
+
+def test_set_joins_send_no_table_through_the_driver(documents, monkeypatch):
+    plans, write = [], setjoin.cut_lineage
+
+    def noted(table):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return write(table)
+
+    for module in (setjoin, components):
+        monkeypatch.setattr(module, "cut_lineage", noted)
+    plans.append(join_similar(documents, 80)._jdf.queryExecution().executedPlan().toString())
+    assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
