@@ -1,4 +1,4 @@
-"""Jobs over the irradiance archive against pandas, given the sun position, panel irradiance and clearness that they build on."""
+"""Interpolated series, and jobs over the irradiance archive, against pandas, given the sun position, panel irradiance and clearness that they build on."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from gridcast.operators import resample as R
 from gridcast.plans import irradiance as IRR
 from tests.compare import assert_same_rows
 
@@ -80,3 +81,21 @@ def test_cell_temperature_and_trips(spark, small, series):
     found = IRR.trip_state(IRR.cell_temperature_lag(spark, small), middle + 2, middle).toPandas()
     assert_same_rows(found, series[KEY].assign(tripped=states))
     assert 0 < sum(states) < len(states)
+
+
+def test_interpolation_sorts_only_the_given_rows(spark):
+    rng = np.random.default_rng(5)
+    start, rows, expected = pd.Timestamp("2025-03-01 00:07"), [], []
+    for plant in ("a", "b"):
+        minutes = np.sort(rng.choice(6000, 60, replace=False))
+        value = np.where(rng.random(60) < 0.5, np.nan, rng.normal(size=60).round(3))
+        rows += [(plant, (start + pd.Timedelta(minutes=int(m))).to_pydatetime(), None if np.isnan(v) else float(v)) for m, v in zip(minutes, value)]
+        slots, known = np.arange(minutes[0], minutes[-1] + 1, 15), ~np.isnan(value)
+        expected.append(pd.DataFrame({"plant_id": plant, "timestamp": start + pd.to_timedelta(slots, unit="min"),
+                                      "ghi_wm2": np.interp(slots, minutes[known], value[known])}))
+    weather = spark.createDataFrame(rows, "plant_id string, timestamp timestamp_ntz, ghi_wm2 double")
+    found = R.interpolate_15min(weather, ["ghi_wm2"], days=1)
+    assert_same_rows(found.toPandas(), pd.concat(expected))
+    # A plan names its last step first: slots come after every shuffle and sort.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < min(plan.index("Exchange"), plan.index("Sort"))
