@@ -17,18 +17,12 @@ from pyspark.sql import functions as F
 
 from gridcast.plans import grid as G
 from gridcast.session import checkpoint_dir, cut_lineage
-from gridcast.sources.tables import folder_names, input_version, path_exists, stream_path
+from gridcast.sources.tables import BATCH_BYTES, file_stream, folder_names, input_version, path_exists, stream_path
 
 LATEST_COLUMNS = ["sldc_ts", "page_id", "scraped_at", "frequency", "state_demand_mw", "total_generation_mw",
                   "wind_mw", "solar_mw"]
 
 
-def pages_source(spark: SparkSession, folder: str, name_glob: str = "grid_pages*.parquet") -> DataFrame:
-    schema = spark.read.option("pathGlobFilter", name_glob).parquet(folder).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", name_glob).option("maxFilesPerTrigger", 1)
-            .parquet(folder))
-
-
 def _ok(pages: DataFrame, kind: str) -> DataFrame:
     return pages.where((F.col("kind") == kind) & (F.col("http_status") == 200) & F.col("html").isNotNull())
 
@@ -79,8 +73,8 @@ def latest_revisions(spark: SparkSession, work: str) -> DataFrame:
 
 
 def run_grid_stream(spark: SparkSession, source_folder: str, work: str,
-                    name_glob: str = "grid_pages*.parquet") -> None:
-    q = (pages_source(spark, source_folder, name_glob).writeStream
+                    name_glob: str = "grid_pages*.parquet", batch_bytes: int | None = None) -> None:
+    q = (file_stream(spark, source_folder, name_glob, batch_bytes).writeStream
          .foreachBatch(lambda df, bid: process_batch(df, bid, work))
          .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
@@ -89,5 +83,5 @@ def run_grid_stream(spark: SparkSession, source_folder: str, work: str,
 def grid_scrape_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream the ``grid_pages`` table and return the latest revision per site time."""
     folder = work or f"{checkpoint_dir(spark)}/streams/grid-{input_version(spark, root, ['grid_pages'])}"
-    run_grid_stream(spark, stream_path(root, "grid_pages"), folder, name_glob="*.parquet")
+    run_grid_stream(spark, stream_path(root, "grid_pages"), folder, name_glob="*.parquet", batch_bytes=BATCH_BYTES)
     return latest_revisions(spark, folder).select(*LATEST_COLUMNS)
