@@ -7,7 +7,9 @@ import tempfile
 
 from gridcast.plans import grid
 from gridcast.sources.tables import folder_names
+from gridcast.sources.telemetry import SCADA_COLUMNS, load_scada
 from gridcast.streaming import grid as grid_stream
+from gridcast.streaming import scada as scada_stream
 from tests.compare import assert_same_rows
 from tests.test_streams_and_laws import split_file
 
@@ -27,3 +29,10 @@ def test_pages_of_many_files_come_in_one_batch(spark, small):
     expected = grid.latest_per_site_time(grid.grid_state_extract(spark, small)).select(*grid_stream.LATEST_COLUMNS)
     assert_same_rows(found, expected.toPandas())
     assert [n for n in folder_names(spark, f"{work}/state") if n.startswith("batch=")] == ["batch=0"]
+
+
+def test_telemetry_of_many_files_rebuilds_features_once(spark, small):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    found = scada_stream.scada_stream_ingest(spark, folder_with(small, "scada", ("nwp", "plant_registry")), work).toPandas()
+    assert_same_rows(found, load_scada(spark, small).toPandas()[SCADA_COLUMNS])
+    assert len([n for n in folder_names(spark, f"{work}/requests") if n.startswith("batch-")]) == 1
