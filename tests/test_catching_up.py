@@ -9,6 +9,7 @@ from gridcast.plans import grid
 from gridcast.sources.tables import folder_names
 from gridcast.sources.telemetry import SCADA_COLUMNS, load_scada
 from gridcast.streaming import grid as grid_stream
+from gridcast.streaming import refresh
 from gridcast.streaming import scada as scada_stream
 from tests.compare import assert_same_rows
 from tests.test_streams_and_laws import split_file
@@ -36,3 +37,11 @@ def test_telemetry_of_many_files_rebuilds_features_once(spark, small):
     found = scada_stream.scada_stream_ingest(spark, folder_with(small, "scada", ("nwp", "plant_registry")), work).toPandas()
     assert_same_rows(found, load_scada(spark, small).toPandas()[SCADA_COLUMNS])
     assert len([n for n in folder_names(spark, f"{work}/requests") if n.startswith("batch-")]) == 1
+
+
+def test_weather_fetches_of_many_files_are_predicted_together(spark, small, monkeypatch):
+    batches = []
+    monkeypatch.setattr(refresh, "refresh_batch", lambda spark, root, batch, *_: batches.append(batch.count()))
+    monkeypatch.setattr(refresh, "read_forecasts", lambda *_: None)
+    refresh.forecast_refresh_stream(spark, folder_with(small, "weather_payloads", ("scada", "nwp", "plant_registry")))
+    assert batches == [spark.read.parquet(f"{small}/weather_payloads.parquet").count()]
