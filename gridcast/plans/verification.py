@@ -67,12 +67,14 @@ def forecast_skill_by_lead_time(spark: SparkSession, root: str) -> DataFrame:
 
 SHIFTS = np.arange(-720, 721, 15)
 SLICE = 8192
+# Days of a plant that are compared in one call: each call has fixed costs.
+BLOCK_DAYS = 14
 SUMS = ["n", "x", "y", "xx", "yy", "xy"]
 RANGES = ["x_low", "x_high", "y_low", "y_high"]
 
 
 def shifted_sums(readings: pd.DataFrame, lines: pd.DataFrame) -> pd.DataFrame:
-    """For each shift, the sums that a correlation needs over one day's ``readings`` (second, value).
+    """For each shift, the sums that a correlation needs over some days' ``readings`` (second, value).
 
     ``lines`` (second, value, next_second, next_value) join known expected values and lie end to end.
     """
@@ -98,31 +100,32 @@ def shifted_sums(readings: pd.DataFrame, lines: pd.DataFrame) -> pd.DataFrame:
 def telemetry_clock_check(spark: SparkSession, root: str, min_pairs: int = 96) -> DataFrame:
     """Per plant, the shift of its clock at which measured output follows the output that the weather implies best.
 
-    A plant's readings are compared day by day with the expected output half a day around it, for all shifts at once;
-    the days' sums then give each shift's correlation.
+    A plant's readings are compared in blocks of days with the expected output half a day around each, for all shifts
+    at once; the blocks' sums then give each shift's correlation.
     """
     second = S.epoch_seconds(F.col("timestamp"))
-    day = F.floor(F.col("second") / 86_400)
+    block_seconds = BLOCK_DAYS * 86_400
+    block = F.floor(F.col("second") / block_seconds)
     registered = load_plants(spark, root).select("plant_id")
     running = ~F.coalesce(F.col("availability_flag") == 0, F.lit(False))
     readings = cut_lineage(load_scada(spark, root).where(F.col("generation_mw").isNotNull() & running).join(registered, "plant_id")
-                           .select("plant_id", second.alias("second"), F.col("generation_mw").alias("value")).withColumn("day", day))
+                           .select("plant_id", second.alias("second"), F.col("generation_mw").alias("value")).withColumn("block", block))
     power = S.index_series(WX.power_rows(spark, root).where("power_mw is not null").select("plant_id", "timestamp", "power_mw"))
     ahead = S.series_window()
     lines = S.lagged(power, {"_next": F.lead("timestamp").over(ahead), "_next_mw": F.lead("power_mw").over(ahead)}, max_lag=0, lead=1).select(
         "plant_id", second.alias("second"), F.col("power_mw").alias("value"),
         S.epoch_seconds(F.coalesce("_next", "timestamp")).alias("next_second"), F.coalesce("_next_mw", "power_mw").alias("next_value"))
     half_day = 43_200
-    days = F.sequence(F.floor((F.col("second") - half_day) / 86_400), F.floor((F.col("next_second") + half_day) / 86_400))
-    lines = lines.withColumn("day", F.explode(days))
+    blocks = F.sequence(F.floor((F.col("second") - half_day) / block_seconds), F.floor((F.col("next_second") + half_day) / block_seconds))
+    lines = lines.withColumn("block", F.explode(blocks))
 
     def compare(key: tuple, own: pd.DataFrame, implied: pd.DataFrame) -> pd.DataFrame:
         return shifted_sums(own, implied).assign(plant_id=key[0])[["plant_id", "shift_min", *SUMS, *RANGES]]
 
     schema = "plant_id string, shift_min int, " + ", ".join(f"{c} double" for c in SUMS + RANGES)
-    daily = (readings.groupBy("plant_id", "day").cogroup(lines.groupBy("plant_id", "day"))
-             .applyInPandas(compare, schema))
-    total = daily.groupBy("plant_id", "shift_min").agg(
+    sums = (readings.groupBy("plant_id", "block").cogroup(lines.groupBy("plant_id", "block"))
+            .applyInPandas(compare, schema))
+    total = sums.groupBy("plant_id", "shift_min").agg(
         *[F.sum(c).alias(c) for c in SUMS], *[(F.min if c.endswith("low") else F.max)(c).alias(c) for c in RANGES])
     n, x, y, xx, yy, xy = (F.col(c) for c in SUMS)
     spread = F.sqrt(F.greatest(n * xx - x * x, F.lit(0.0))) * F.sqrt(F.greatest(n * yy - y * y, F.lit(0.0)))

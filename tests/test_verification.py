@@ -81,3 +81,9 @@ def test_a_late_clock_shows_in_the_sums():
     r = top / np.sqrt((sums["n"] * sums["xx"] - sums["x"] ** 2) * (sums["n"] * sums["yy"] - sums["y"] ** 2))
     assert sums["shift_min"][r.idxmax()] == 120 and r.max() > 0.999
     assert V.shifted_sums(pd.DataFrame({"second": at, "value": at}), lines.iloc[:0]).empty
+
+
+def test_clock_check_does_not_depend_on_its_blocks(spark, small, monkeypatch):
+    expected = V.telemetry_clock_check(spark, small).toPandas()
+    monkeypatch.setattr(V, "BLOCK_DAYS", 1)
+    assert_same_rows(V.telemetry_clock_check(spark, small).toPandas(), expected)
