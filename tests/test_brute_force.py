@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gridcast.operators import features as FE
 from gridcast.operators import quality as Q
 from gridcast.operators import resample as R
+from gridcast.operators import series as S
 from gridcast.plans import telemetry as TEL
 from gridcast.sources.telemetry import NWP_MEASURES, SCADA_COLUMNS
 from tests.compare import assert_same_rows
@@ -137,3 +138,7 @@ def test_schedule_blocks_copy_forecast_rows(spark, small):
             exact = bool(d.min() == np.timedelta64(0))
             assert (b["confidence_flag"] != "INTERPOLATED") == exact
             assert b["scheduled_gen_mw"] == pytest.approx(best["p50_mw"], abs=6e-4)
+
+
+def test_chunks_with_their_halo_fit_the_window_buffer():
+    assert S.DEFAULT_CHUNK_ROWS + max(FE.PLF_LAGS) <= 4096
