@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridcast.operators import quality as Q
 from gridcast.operators import series as S
-from gridcast.plans import telemetry
+from gridcast.plans import models, telemetry
 from gridcast.sources.registry import load_plants
 from tests.compare import assert_same_rows
 
@@ -39,6 +39,12 @@ def test_gaps_are_filled_across_stretches(spark, days):
             assert row["_next_v"] == ((after[0], values[after[0]]) if after else None)
 
 
+def test_rows_for_baselines_hold_only_what_was_asked_for(spark, small):
+    rows = models.load_rows(spark, small, "plant_id", "month", "plf_lag_1", lags=[1])
+    assert set(rows.columns) == {"timestamp", "plf", "in_training", "plant_id", "month", "plf_lag_1"}
+    assert_same_rows(rows.toPandas(), models.model_rows(spark, small).select(*rows.columns).toPandas())
+
+
 def test_rolling_performance_equals_plain_version(spark, medium, monkeypatch):
     # Shorter frames than the usual ones, so that three weeks of data fill several buckets.
     monkeypatch.setattr(telemetry, "EFFICIENCY_DAYS", 2)
